@@ -91,7 +91,7 @@ def split_fields(line: F.Column, sep: str, fields: Sequence[tuple[int, str, str]
     cols = []
     for idx, name, typ in fields:
         raw = F.get(parts, idx)
-        cols.append((raw if typ == "string" else F.try_cast(F.trim(raw), typ)).alias(name))
+        cols.append((raw if typ == "string" else F.trim(raw).try_cast(typ)).alias(name))
     return cols
 
 
