@@ -42,3 +42,11 @@ def utc_format(ts: Column, pattern: str) -> Column:
 def epoch_seconds_utc_text(seconds: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Epoch seconds rendered as UTC text (what ``from_unixtime`` gives in a UTC session)."""
     return utc_format(F.timestamp_seconds(seconds), pattern)
+
+
+def iso_utc(ts: Column) -> Column:
+    """ISO 8601 UTC text ``yyyy-MM-ddTHH:mm:ss[.ffffff]+00:00``; the fraction only when non-zero."""
+    wall = utc_wallclock(ts)
+    whole = F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss")
+    frac = F.date_format(wall, "SSSSSS")
+    return F.concat(whole, F.when(frac != "000000", F.concat(F.lit("."), frac)).otherwise(F.lit("")), F.lit("+00:00"))
