@@ -325,3 +325,29 @@ CLICK_NULL_PROFILE_SQL = " UNION ALL ".join(
     for c in ["event_time", "event_type", "product_id", "category_id", "category_code", "brand", "price",
               "user_id", "user_session"]
 )
+
+
+def daily_revenue_by_date(spark, base):
+    """Purchase revenue per UTC calendar date (the day-of-month report merges months)."""
+    return C.daily_revenue(load_clean(spark, base), key="date")
+
+
+def rfm_corrected_quartile_segments(spark, base):
+    """Quartile RFM with each quartile flipped (5 - q), so the best buyers are named Champions."""
+    return C.rfm_quartiles(load_clean(spark, base), polarity="corrected")
+
+
+DAILY_REVENUE_BY_DATE_SQL = f"""WITH {CLEAN_EVENTS_CTE}
+SELECT d AS date, sum(price) AS revenue FROM clean WHERE event_type = 'purchase' GROUP BY d"""
+
+RFM_CORRECTED_QUARTILE_SEGMENTS_SQL = f"""WITH {RFM_CTE},
+q AS (
+  SELECT user_id, recency, frequency, monetary,
+    CAST(5 - ntile(4) OVER (ORDER BY recency ASC, user_id ASC) AS INT) AS r_quartile,
+    CAST(5 - ntile(4) OVER (ORDER BY frequency DESC, user_id ASC) AS INT) AS f_quartile,
+    CAST(5 - ntile(4) OVER (ORDER BY monetary DESC, user_id ASC) AS INT) AS m_quartile
+  FROM rfm
+), qs AS (SELECT *, CAST(r_quartile + f_quartile + m_quartile AS INT) AS rfm_score FROM q)
+SELECT *, CASE WHEN rfm_score >= 10 THEN 'Champions' WHEN rfm_score >= 8 THEN 'Loyal'
+               WHEN rfm_score >= 6 THEN 'Potential' WHEN rfm_score >= 4 THEN 'At Risk' ELSE 'Lost' END AS segment
+FROM qs"""

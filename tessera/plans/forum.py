@@ -222,3 +222,31 @@ WITH p AS (
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY kafka_ts, "partition", "offset") = 1
 )
 SELECT * FROM f WHERE id NOT IN (SELECT post_id FROM forum_comments WHERE post_id IS NOT NULL)"""
+
+
+def forum_dead_letters(spark, base):
+    """Messages of the routed topics that could not be routed, with the reason."""
+    return Fo.dead_letters(_routed(spark, base))
+
+
+def latest_post_snapshots(spark, base):
+    """Landed posts with only their latest metric snapshot, the base the engagement models train on."""
+    return join_posts_updates(spark, base, latest_only=True)
+
+
+FORUM_DEAD_LETTERS_SQL = f"""WITH {ROUTE_CTE}
+SELECT r.topic, r."partition", r."offset", s.kafka_ts, s.key, r.value,
+  CASE WHEN NOT r.is_object THEN 'bad_json' ELSE 'unknown_type' END AS reason
+FROM routed r JOIN forum_stream s ON r.topic = s.topic AND r."partition" = s."partition" AND r."offset" = s."offset"
+WHERE r.route = 'dead_letter'"""
+
+LATEST_POST_SNAPSHOTS_SQL = """
+WITH u AS (
+  SELECT * FROM post_updates
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, updated_score DESC NULLS LAST,
+                                                   updated_num_comments DESC NULLS LAST) = 1
+)
+SELECT p.id, p.title, p.subreddit, p.created_utc, p.score, p.num_comments, p.upvote_ratio, p.ingested_at,
+       u.updated_at, u.updated_score, u.updated_upvote_ratio, u.updated_num_comments,
+       u.updated_score - coalesce(u.original_score, 0) AS score_growth
+FROM forum_posts p LEFT JOIN u ON p.id = u.id"""

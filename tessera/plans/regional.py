@@ -183,3 +183,14 @@ SELECT CAST(row_number() OVER (ORDER BY rate_2021 DESC, country) AS INT) AS rank
 TOP_GENDER_GAP_SQL = f"""WITH {ENRICHED_CTE}
 SELECT CAST(row_number() OVER (ORDER BY gender_gap_2021 DESC, country) AS INT) AS rank, country, gender_gap_2021,
        gender_ratio_2021 FROM e ORDER BY rank LIMIT 10"""
+
+
+def tree_height_by_genus_skip_invalid(spark, base):
+    """Mean tree height per genus over lines with a numeric height only."""
+    return tree_height_by_genus(spark, base, invalid="skip")
+
+
+TREE_HEIGHT_BY_GENUS_SKIP_INVALID_SQL = r"""
+WITH p AS (SELECT string_split(regexp_replace(value, ';+$', ''), ';') AS f FROM tree_lines)
+SELECT CASE WHEN len(f) >= 3 THEN f[3] ELSE 'Autres' END AS genus, avg(TRY_CAST(trim(f[7]) AS DOUBLE)) AS mean_height
+FROM p WHERE TRY_CAST(trim(f[7]) AS DOUBLE) IS NOT NULL GROUP BY 1"""
