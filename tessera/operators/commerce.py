@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numeric import ratio_or_zero
 from tessera.functions.time import utc_date, utc_wallclock
-from tessera.operators.core import global_ntile, top_k, with_scalar, zero_filled_pivot
+from tessera.operators.core import global_ntile, materialize, top_k, with_scalar, zero_filled_pivot
 
 EVENT_TYPES = ["cart", "purchase", "view"]
 
@@ -179,12 +179,18 @@ def rfm_quartiles(clean: DataFrame, polarity: str = "reference") -> DataFrame:
     With ``polarity="reference"`` quartile 1 is the best buyer and the top
     score is still named Champions, as the original analysis did; with
     ``"corrected"`` each quartile is flipped (5 - q) so high scores are good.
+
+    The buyer table (one row per buyer) is written once to the shared folder;
+    each quartile is an exact distributed ntile over it, joined back by user.
     """
-    rfm = rfm_scores(clean)
+    rfm = materialize(rfm_scores(clean), "rfm-buyers")
     uid = F.col("user_id").asc()
-    tiled = global_ntile(rfm, [F.col("recency").asc(), uid], 4, "r_quartile")
-    tiled = global_ntile(tiled, [F.col("frequency").desc(), uid], 4, "f_quartile")
-    tiled = global_ntile(tiled, [F.col("monetary").desc(), uid], 4, "m_quartile")
+    tiled = rfm
+    for col, order in (("r_quartile", F.col("recency").asc()), ("f_quartile", F.col("frequency").desc()),
+                       ("m_quartile", F.col("monetary").desc())):
+        base = rfm.select("user_id", "recency", "frequency", "monetary")
+        tile = global_ntile(base, [order, uid], 4, col).select("user_id", col)
+        tiled = tiled.join(tile, "user_id")
     if polarity == "corrected":
         for c in ("r_quartile", "f_quartile", "m_quartile"):
             tiled = tiled.withColumn(c, (F.lit(5) - F.col(c)).cast("int"))

@@ -131,14 +131,15 @@ def bucketize(col: Column, edges: Sequence[float], labels: Sequence[str], closed
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], rank_name: str = "_rank",
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, total_name: str | None = None) -> DataFrame:
     """Exact 1-based rank of every row under ``order`` without a one-task window.
 
     Rows are range-partitioned on the sort key and sorted inside each
     partition; a row's rank is its position in its partition plus the number
     of rows in all earlier partitions. The per-partition counts table has one
     row per partition, so its broadcast is bounded by the partition count.
-    ``order`` must end with a unique key.
+    ``order`` must end with a unique key. With ``total_name`` the row count of
+    the whole table is attached too, from the same counts table.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -149,15 +150,15 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_name: str = "_rank"
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33))
     )
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    everything = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = counts.withColumn(
         "_off",
         F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_pid", "_off")
-    return (
-        ranged.join(F.broadcast(offsets), "_pid")
-        .withColumn(rank_name, F.col("_off") + F.col("_pos") + F.lit(1))
-        .drop("_pid", "_pos", "_off")
-    )
+    ).withColumn("_all", F.sum("_n").over(everything)).select("_pid", "_off", "_all")
+    ranked = ranged.join(F.broadcast(offsets), "_pid").withColumn(rank_name, F.col("_off") + F.col("_pos") + F.lit(1))
+    if total_name:
+        ranked = ranked.withColumn(total_name, F.col("_all"))
+    return ranked.drop("_pid", "_pos", "_off", "_all")
 
 
 def ntile_column(rank: Column, n: Column, tiles: int) -> Column:
@@ -176,15 +177,29 @@ def ntile_column(rank: Column, n: Column, tiles: int) -> Column:
 
 
 def global_ntile(df: DataFrame, order: Sequence[Column], tiles: int, out: str,
-                 partitions: int | None = None) -> DataFrame:
-    """Exact ``ntile`` over the whole table, computed with :func:`global_rank`."""
-    ranked = global_rank(df, order, "_rank", partitions)
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
-    return (
-        with_scalar(ranked, total)
-        .withColumn(out, ntile_column(F.col("_rank"), F.col("_total"), tiles))
-        .drop("_rank", "_total")
-    )
+                 partitions: int | None = None, total: int | None = None) -> DataFrame:
+    """Exact ``ntile`` over the whole table, computed with :func:`global_rank`.
+
+    The row count comes from the per-partition counts of the same pass;
+    ``total`` overrides it when the caller already knows it.
+    """
+    ranked = global_rank(df, order, "_rank", partitions, total_name="_total")
+    if total is not None:
+        ranked = ranked.withColumn("_total", F.lit(int(total)).cast("long"))
+    return ranked.withColumn(out, ntile_column(F.col("_rank"), F.col("_total"), tiles)).drop("_rank", "_total")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to the shared checkpoint folder and read it back.
+
+    Cuts the lineage of a result that several later passes read, so they do
+    not each recompute it, and survives the loss of the executors that built it.
+    """
+    from tessera.session import scratch_path
+
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:

@@ -41,6 +41,20 @@ def split_train_test(df: DataFrame, keys: Sequence[str], test: float = 0.2, seed
     return h.where(F.col("_h") >= test).drop("_h"), h.where(F.col("_h") < test).drop("_h")
 
 
+def right_size(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
+    """Repartition training data by its size and keep it in memory for the many passes of a tree ensemble.
+
+    Tree learners run a few jobs per tree level, and each job costs one task
+    per partition; small data in many partitions pays that cost many times
+    over, large data gets one partition per ``rows_per_partition`` rows.
+    """
+    spark = df.sparkSession
+    rows = df.count()
+    cap = max(1, spark.sparkContext.defaultParallelism * 4)
+    parts = max(1, min(cap, -(-rows // rows_per_partition)))
+    return df.repartition(parts).persist()
+
+
 def assemble(cols: Sequence[str], out: str = "features", skip_invalid: bool = True) -> VectorAssembler:
     return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="skip" if skip_invalid else "error")
 
