@@ -291,8 +291,14 @@ def flatten_posts(raw: DataFrame, permalink_prefix: str = PERMALINK_PREFIX) -> D
 
 # ------------------------------------------------------------------ landed tables
 
-def one_post_per_id(posts: DataFrame) -> DataFrame:
-    """Landed posts reduced to one row per id (copies differ only in ``ingested_at``): the earliest landing."""
+def one_post_per_id(posts: DataFrame, cols=None) -> DataFrame:
+    """Landed posts reduced to one row per id (copies differ only in ``ingested_at``): the earliest landing.
+
+    ``cols`` names the columns the caller needs; only those are read, since a
+    struct inside ``min_by`` would otherwise keep every column of the scan.
+    """
+    if cols is not None:
+        posts = posts.select("id", *[c for c in dict.fromkeys([*cols, "ingested_at"]) if c != "id"])
     cols = [c for c in posts.columns if c != "id"]
     picked = posts.groupBy("id").agg(F.min_by(F.struct(*cols), F.col("ingested_at")).alias("_p"))
     return picked.select("id", *[F.col(f"_p.{c}").alias(c) for c in cols])
@@ -319,7 +325,7 @@ def join_posts_updates(posts: DataFrame, updates: DataFrame, latest_only: bool =
 
 def join_comments_posts(comments: DataFrame, posts: DataFrame, how: str = "left") -> DataFrame:
     """Comments with their post's title, score, subreddit and media fields (columns compared, not a literal)."""
-    p = one_post_per_id(posts).select(
+    p = one_post_per_id(posts, ["title", "score", "subreddit", "media_type", "has_media"]).select(
         F.col("id").alias("_pid"), F.col("title").alias("post_title_orig"), F.col("score").alias("post_score"),
         F.col("subreddit").alias("post_subreddit"), F.col("media_type").alias("post_media_type"),
         F.col("has_media").alias("post_has_media"))
@@ -329,7 +335,7 @@ def join_comments_posts(comments: DataFrame, posts: DataFrame, how: str = "left"
 
 def metric_deltas(posts: DataFrame, updates: DataFrame) -> DataFrame:
     """Original (post) against snapshot metrics for snapshots of landed posts, with the score growth."""
-    p = one_post_per_id(posts).select(
+    p = one_post_per_id(posts, ["score", "num_comments", "upvote_ratio"]).select(
         F.col("id").alias("_pid"),
         F.coalesce(F.col("score"), F.lit(0)).alias("original_score"),
         F.coalesce(F.col("num_comments"), F.lit(0)).alias("original_num_comments"),
@@ -347,7 +353,8 @@ def link_comments(comment_messages: DataFrame, posts: DataFrame) -> DataFrame:
     c = parsed.where(F.col("is_object") & (F.col("content_type") == "comment")).select(
         *KEYS, vstr(F.col("v"), "id").alias("id"), vstr(F.col("v"), "post_id").alias("post_id"),
         vstr(F.col("v"), "parent_id").alias("parent_id"), vstr(F.col("v"), "created_utc").alias("created_utc"))
-    p = one_post_per_id(posts).select(F.col("id").alias("_pid"), F.col("title").alias("post_title"), "subreddit")
+    p = one_post_per_id(posts, ["title", "subreddit"]).select(F.col("id").alias("_pid"), F.col("title").alias("post_title"),
+                                                              "subreddit")
     j = c.join(p, c["post_id"] == p["_pid"], "inner")
     return j.select(*KEYS, "id", "post_id", "post_title", "subreddit",
                     (F.col("parent_id") == F.concat(F.lit("t3_"), F.col("post_id"))).alias("is_top_level"),

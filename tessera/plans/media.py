@@ -19,7 +19,7 @@ from tessera.sources.tables import read_table
 
 def image_requests(spark: SparkSession, base: str) -> DataFrame:
     """One row per image URL of each landed post (one row per post id), with its index and the post date."""
-    posts = Fo.one_post_per_id(read_table(spark, base, "forum_posts"))
+    posts = Fo.one_post_per_id(read_table(spark, base, "forum_posts"), ["created_utc", "image_urls"])
     urls = F.from_json(F.col("image_urls"), "array<string>")
     return posts.select("id", "created_utc", F.posexplode(F.coalesce(urls, F.array().cast("array<string>")))
                         .alias("image_index", "url")).withColumnRenamed("id", "post_id")
@@ -59,6 +59,6 @@ def embed_post_images(spark: SparkSession, base: str, fetched: DataFrame,
                       network=M.colour_histogram_network) -> DataFrame:
     """Image vectors joined back to their posts by key (post id and path), never by position."""
     vectors = M.embed_images(_stored(spark, fetched), network)
-    posts = Fo.one_post_per_id(read_table(spark, base, "forum_posts")).select(
+    posts = Fo.one_post_per_id(read_table(spark, base, "forum_posts"), ["subreddit", "media_type"]).select(
         F.col("id").alias("post_id"), "subreddit", "media_type")
     return vectors.join(posts, "post_id", "left")
