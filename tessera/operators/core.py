@@ -246,3 +246,44 @@ def zero_filled_pivot(df: DataFrame, rows: str, cols: str, values: Sequence, nam
     out = pivoted.select(rows, *[F.coalesce(F.col(f"`{v}`"), F.lit(0)).cast("long").alias(n)
                                  for v, n in zip(values, names)])
     return out
+
+
+def project(df: DataFrame, renames: dict[str, str] | None = None, casts: dict[str, str] | None = None,
+            keep: Sequence[str] | None = None) -> DataFrame:
+    """Select, rename and cast in one projection; casts that fail give NULL instead of an error."""
+    renames = renames or {}
+    casts = casts or {}
+    names = list(keep) if keep else df.columns
+    cols = []
+    for c in names:
+        out = renames.get(c, c)
+        expr = F.col(f"`{c}`")
+        if out in casts:
+            expr = expr.try_cast(casts[out])
+        cols.append(expr.alias(out))
+    return df.select(*cols)
+
+
+def conform_schema(df: DataFrame, schema) -> DataFrame:
+    """Columns of ``schema`` in its order and types: missing ones as NULL, extras dropped, casts that fail as NULL."""
+    present = set(df.columns)
+    cols = []
+    for field in schema.fields:
+        if field.name in present:
+            cols.append(F.col(f"`{field.name}`").try_cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
+def sample_rows(df: DataFrame, fraction: float, keys: Sequence[str], seed: int = 42, cap: int | None = None) -> DataFrame:
+    """Repeatable Bernoulli sample: a row is kept when a seeded hash of its keys falls under ``fraction``.
+
+    The same rows come back whatever the partitioning; ``cap`` keeps the rows
+    with the smallest hashes (a per-partition top-k).
+    """
+    u = F.pmod(F.xxhash64(*[F.col(k) for k in keys], F.lit(seed)), F.lit(1 << 40)).cast("double") / float(1 << 40)
+    kept = df.withColumn("_u", u).where(F.col("_u") < fraction)
+    if cap is not None:
+        kept = kept.orderBy("_u", *keys).limit(cap)
+    return kept.drop("_u")

@@ -8,8 +8,6 @@ are persisted for the duration of the job.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import (IDF, CountVectorizer, ElementwiseProduct, HashingTF, IndexToString, NGram, Normalizer,
@@ -68,9 +66,9 @@ def item_attributes(clean: DataFrame) -> DataFrame:
                        F.coalesce("_a.category_code", F.lit("Unknown")).alias("category_code"))
 
 
-def recommend(model, items: DataFrame, k: int = 10) -> DataFrame:
-    """Top ``k`` products for every user, flattened with their attributes."""
-    recs = model.recommendForAllUsers(k)
+def recommend(model, items: DataFrame, k: int = 10, users: DataFrame | None = None) -> DataFrame:
+    """Top ``k`` products for every user (or for the users in ``users``), flattened with their attributes."""
+    recs = model.recommendForAllUsers(k) if users is None else model.recommendForUserSubset(users, k)
     flat = recs.select("user_id", F.posexplode("recommendations").alias("pos", "r")).select(
         "user_id", (F.col("pos") + 1).alias("rank"), F.col("r.product_id").alias("product_id"),
         F.col("r.rating").alias("predicted_rating"))
@@ -86,6 +84,22 @@ def product_recommendations(spark, base, k: int = 10):
     return recommend(model, item_attributes(clean), k)
 
 
+def recommend_items(model, k: int = 10) -> DataFrame:
+    """Top ``k`` users for every product."""
+    recs = model.recommendForAllItems(k)
+    return recs.select("product_id", F.posexplode("recommendations").alias("pos", "r")).select(
+        "product_id", (F.col("pos") + 1).alias("rank"), F.col("r.user_id").alias("user_id"),
+        F.col("r.rating").alias("predicted_rating"))
+
+
+def top_spender_recommendations(spark, base, spenders: int = 5, k: int = 5):
+    """Recommendations for the biggest spenders only, with brand and category (``Unknown`` when absent)."""
+    clean = C.clean_events(read_table(spark, base, "click_events"))
+    model = _als(False).fit(C.price_ratings(clean).persist())
+    chosen = C.top_spenders(clean, spenders).select("user_id")
+    return recommend(model, item_attributes(clean), k, users=chosen)
+
+
 def recommender_holdout_rmse(spark, base):
     """Hold-out RMSE of the explicit (price) and implicit (event weight) recommenders, 80/20, cold rows dropped."""
     clean = C.clean_events(read_table(spark, base, "click_events"))
@@ -295,7 +309,3 @@ def predict_text(df: DataFrame, model, text_col: str = "text") -> DataFrame:
     scored = model.transform(prepared)
     decoded = IndexToString(inputCol="prediction", outputCol="predicted_sentiment", labels=labels).transform(scored)
     return decoded.withColumn("probabilities", vector_to_array("probability"))
-
-
-def _log_safe(x: float) -> float:
-    return math.log10(x) if x > 0 else 0.0
