@@ -180,16 +180,18 @@ def rfm_quartiles(clean: DataFrame, polarity: str = "reference") -> DataFrame:
     score is still named Champions, as the original analysis did; with
     ``"corrected"`` each quartile is flipped (5 - q) so high scores are good.
 
-    The buyer table (one row per buyer) is written once to the shared folder;
-    each quartile is an exact distributed ntile over it, joined back by user.
+    The buyer table (one row per buyer) is written once to the shared folder
+    and counted; each quartile is an exact ntile over it (distributed above
+    a million buyers), joined back by user.
     """
     rfm = materialize(rfm_scores(clean), "rfm-buyers")
+    buyers = rfm.count()
     uid = F.col("user_id").asc()
     tiled = rfm
     for col, order in (("r_quartile", F.col("recency").asc()), ("f_quartile", F.col("frequency").desc()),
                        ("m_quartile", F.col("monetary").desc())):
         base = rfm.select("user_id", "recency", "frequency", "monetary")
-        tile = global_ntile(base, [order, uid], 4, col).select("user_id", col)
+        tile = global_ntile(base, [order, uid], 4, col, total=buyers).select("user_id", col)
         tiled = tiled.join(tile, "user_id")
     if polarity == "corrected":
         for c in ("r_quartile", "f_quartile", "m_quartile"):

@@ -176,13 +176,22 @@ def ntile_column(rank: Column, n: Column, tiles: int) -> Column:
     return F.when(rank <= cut, first).otherwise(later).cast("int")
 
 
+SINGLE_TASK_ROWS = 1_000_000
+
+
 def global_ntile(df: DataFrame, order: Sequence[Column], tiles: int, out: str,
-                 partitions: int | None = None, total: int | None = None) -> DataFrame:
+                 partitions: int | None = None, total: int | None = None,
+                 single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Exact ``ntile`` over the whole table, computed with :func:`global_rank`.
 
     The row count comes from the per-partition counts of the same pass;
-    ``total`` overrides it when the caller already knows it.
+    ``total`` gives it when the caller already knows it. When that known count
+    is at most ``single_task_rows``, one sorted window task is cheaper than a
+    range shuffle and is used instead; without a known bound the distributed
+    rank is always used.
     """
+    if total is not None and total <= single_task_rows:
+        return df.withColumn(out, F.ntile(tiles).over(Window.orderBy(*order)).cast("int"))
     ranked = global_rank(df, order, "_rank", partitions, total_name="_total")
     if total is not None:
         ranked = ranked.withColumn("_total", F.lit(int(total)).cast("long"))

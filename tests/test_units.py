@@ -259,3 +259,13 @@ def test_stars_and_toxicity_rules(spark):
     score, label = stars_to_sentiment(F.col("s"))
     assert [tuple(r) for r in df.select(score, label).collect()] == [(-1.0, "negative"), (0.0, "neutral"),
                                                                      (1.0, "positive")]
+
+
+def test_global_ntile_small_path_matches_distributed(spark):
+    rows = [(i, (i * 13) % 17) for i in range(1, 58)]
+    df = spark.createDataFrame(rows, "id int, v int")
+    order = [F.col("v").asc(), F.col("id").asc()]
+    small = {r["id"]: r["q"] for r in core.global_ntile(df, order, 4, "q", total=57).collect()}
+    big = {r["id"]: r["q"] for r in core.global_ntile(df, order, 4, "q", total=57, single_task_rows=0,
+                                                        partitions=5).collect()}
+    assert small == big
