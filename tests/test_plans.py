@@ -45,3 +45,19 @@ def test_same_result_under_other_partition_counts(spark, sf001, job):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.mark.parametrize("job", [commerce.clean_click_events, commerce.rfm_segments, reviews.monthly_review_trend,
+                                 forum.flatten_raw_posts])
+def test_calendar_fields_do_not_depend_on_session_zone(spark, sf001, job):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = job(spark, sf001)
+            cols = [c for c, t in df.dtypes if t != "timestamp"]
+            results.append(sorted(map(str, df.select(*cols).collect())))
+        assert results[0] == results[1] == results[2]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
