@@ -296,3 +296,10 @@ def sample_rows(df: DataFrame, fraction: float, keys: Sequence[str], seed: int =
     if cap is not None:
         kept = kept.orderBy("_u", *keys).limit(cap)
     return kept.drop("_u")
+
+
+def label_timeseries(df: DataFrame, ts: str, label: str, labels: Sequence[str], every: str = "1 hour") -> DataFrame:
+    """Rows per tumbling window and label, one zero-filled column per listed label."""
+    counts = df.groupBy(F.window(ts, every).start.alias("window_start")).pivot(label, list(labels)).count()
+    return counts.select("window_start", *[F.coalesce(F.col(f"`{v}`"), F.lit(0)).cast("long").alias(str(v))
+                                           for v in labels])

@@ -160,3 +160,17 @@ def load_model(path: str) -> PipelineModel:
 
 def fit_pipeline(stages: list, train: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(train)
+
+
+def per_class_report(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """Precision, recall, F1 and support per class, from one confusion aggregate."""
+    conf = confusion_matrix(pred, label, prediction)
+    support = conf.groupBy(F.col("label").alias("class")).agg(F.sum("count").alias("support"))
+    predicted = conf.groupBy(F.col("prediction").alias("class")).agg(F.sum("count").alias("predicted"))
+    hits = conf.where(F.col("label") == F.col("prediction")).select(F.col("label").alias("class"),
+                                                                    F.col("count").alias("hits"))
+    table = support.join(predicted, "class", "full").join(hits, "class", "left").fillna(0, ["support", "predicted", "hits"])
+    precision = F.coalesce(F.try_divide(F.col("hits").cast("double"), F.col("predicted")), F.lit(0.0))
+    recall = F.coalesce(F.try_divide(F.col("hits").cast("double"), F.col("support")), F.lit(0.0))
+    f1 = F.coalesce(F.try_divide(2 * precision * recall, precision + recall), F.lit(0.0))
+    return table.select("class", precision.alias("precision"), recall.alias("recall"), f1.alias("f1"), "support")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import decode_entities, keyword_match, lexicon_sentiment, strip_space
 from tessera.functions.time import iso_utc, utc_format
-from tessera.operators.core import top_k
+from tessera.operators.core import label_timeseries, top_k
 
 # Lexicon of the feed's sentiment: words counted once each when found as substrings.
 POSITIVE_WORDS = ["love", "good", "great", "happy", "life", "best", "hope", "wisdom", "truth", "beautiful", "success"]
@@ -123,7 +123,4 @@ def csv_rows(recent: DataFrame) -> DataFrame:
 
 def sentiment_timeseries(enriched: DataFrame, every: str = "1 hour") -> DataFrame:
     """Quotes per tumbling window and sentiment, one zero-filled column per label."""
-    w = enriched.groupBy(F.window("fetched_at", every).start.alias("window_start")).pivot(
-        "sentiment", ["Positive", "Negative", "Neutral"]).count()
-    return w.select("window_start", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                                      for c in ("Positive", "Negative", "Neutral")])
+    return label_timeseries(enriched, "fetched_at", "sentiment", ["Positive", "Negative", "Neutral"], every)

@@ -137,3 +137,30 @@ def sql_query(spark: SparkSession, views: dict[str, DataFrame], text: str) -> Da
     for name, frame in views.items():
         frame.createOrReplaceTempView(name)
     return spark.sql(text)
+
+
+def write_partitioned(df: DataFrame, base: str, ts_col: str, array_cols: Sequence[str] = ()) -> None:
+    """Append Snappy Parquet under ``year=/month=/day=`` (zero-padded, UTC date of ``ts_col``).
+
+    Array columns are stored as JSON text, ``[]`` when absent; a timestamp that
+    does not parse gives NULL partition values.
+    """
+    from tessera.functions.time import utc_format
+
+    ts = F.try_to_timestamp(F.col(ts_col).cast("string"))
+    out = df
+    for c in array_cols:
+        out = out.withColumn(c, F.coalesce(F.to_json(F.col(c)), F.lit("[]")))
+    out = (out.withColumn("year", utc_format(ts, "yyyy")).withColumn("month", utc_format(ts, "MM"))
+           .withColumn("day", utc_format(ts, "dd")))
+    out.write.mode("append").option("compression", "snappy").partitionBy("year", "month", "day").parquet(base)
+
+
+def list_files(spark: SparkSession, root: str, pattern: str | None = None) -> DataFrame:
+    """Files found recursively under ``root``: name, path, size and modification time (contents not read)."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    files = reader.load(root)
+    return files.select(F.element_at(F.split("path", "/"), -1).alias("name"), "path",
+                        F.col("length").alias("size"), "modificationTime")

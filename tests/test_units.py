@@ -269,3 +269,22 @@ def test_global_ntile_small_path_matches_distributed(spark):
     big = {r["id"]: r["q"] for r in core.global_ntile(df, order, 4, "q", total=57, single_task_rows=0,
                                                         partitions=5).collect()}
     assert small == big
+
+
+def test_partitioned_writer_and_file_listing(spark, tmp_path):
+    from tessera.sources.files import list_files, write_partitioned
+    df = spark.createDataFrame([("a", "2026-02-03T04:05:06+00:00", ["u1"]), ("b", "not a time", None)],
+                               "id string, ingested_at string, image_urls array<string>")
+    root = str(tmp_path / "posts")
+    write_partitioned(df, root, "ingested_at", ["image_urls"])
+    back = {r["id"]: (r["year"], r["month"], r["day"], r["image_urls"]) for r in spark.read.parquet(root).collect()}
+    assert back["a"] == (2026, 2, 3, '["u1"]') and back["b"] == (None, None, None, "[]")
+    listed = list_files(spark, root, "*.parquet")
+    assert listed.count() >= 2 and listed.where("size > 0").count() == listed.count()
+
+
+def test_per_class_report(spark):
+    from tessera.operators.learning import per_class_report
+    pred = spark.createDataFrame([(0.0, 0.0), (0.0, 1.0), (1.0, 1.0), (1.0, 1.0)], "label double, prediction double")
+    rep = {r["class"]: (r["precision"], r["recall"], r["support"]) for r in per_class_report(pred).collect()}
+    assert rep[0.0] == (1.0, 0.5, 1 + 1) and rep[1.0][0] == pytest.approx(2 / 3) and rep[1.0][1] == 1.0
