@@ -8,7 +8,6 @@ constants state the same reports in DuckDB SQL over a view named
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators import commerce as C
 from tessera.operators.core import describe_columns, null_profile, value_shares

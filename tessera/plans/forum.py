@@ -1,7 +1,7 @@
 """Batch jobs over the forum tables: ``forum_stream`` (raw broker messages), ``forum_posts``,
 ``forum_comments`` and ``post_updates`` (records already landed by the ingest).
 
-The streaming ingest itself is :mod:`tessera.streaming.forum_ingest`.
+The streaming ingest itself is :func:`tessera.streaming.jobs.forum_stream_ingest`.
 ``*_SQL`` constants restate what DuckDB can express over the same views.
 """
 

@@ -6,7 +6,6 @@ the tables.
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from tessera.operators import regional as G
 from tessera.sources.tables import read_table
