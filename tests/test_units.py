@@ -116,6 +116,7 @@ def review(spark, rows):
 
 
 def test_clean_reviews_rules(spark):
+    # Made-up reviews for the cleaning rules.
     rows = [
         (1, "p", "u", "n", 0, 0, 5, 0, "s", "Great <b>stuff</b> here"),
         (2, "p", "u", "n", 0, 0, 5, 0, "s", "Great stuff here"),
@@ -129,6 +130,7 @@ def test_clean_reviews_rules(spark):
 
 
 def test_suspicious_rules(spark):
+    # Made-up reviews: short extreme-score texts and runs of one character.
     rows = [
         (1, "p", "u", "n", 0, 0, 5, 0, "s", "x" * 24),
         (2, "p", "u", "n", 0, 0, 5, 0, "s", "ab" * 12 + "c"),
@@ -219,6 +221,7 @@ def test_routing_and_loose_numbers(spark):
 
 
 def test_image_urls_first_seen(spark):
+    # Made-up API post records with direct, gallery and preview images.
     raw = [
         json.dumps({"id": "1", "url": "https://h.example/a.PNG",
                     "preview": {"images": [{"source": {"url": "https://p.example/a.jpg?x=1&amp;y=2"}}]}}),
