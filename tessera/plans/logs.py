@@ -185,3 +185,20 @@ ORDER BY rank LIMIT {k}"""
 TOP_LOG_TAGS_SQL = _top_sql("tag", 10)
 TOP_LOG_PIDS_SQL = _top_sql("pid", 10)
 BUSIEST_LOG_MINUTES_SQL = _top_sql("minute", 50)
+
+
+def log_counts_by_hour_level(spark, base):
+    """Strictly parsed lines per (hour of day, level), dates merged."""
+    return L.counts_by(L.parse_strict(_lines(spark, base)), ["hour", "level"])
+
+
+def log_counts_by_calendar_hour(spark, base, year: int = 2023):
+    """Lines per calendar hour (``yyyy-MM-dd HH``) from the positional parser with a supplied year."""
+    parsed = L.parse_positional(_lines(spark, base), year).where(F.col("minute_ts").isNotNull())
+    return L.counts_by(parsed.withColumn("hour_ts", F.substring("minute_ts", 1, 13)), ["hour_ts"])
+
+
+LOG_COUNTS_BY_HOUR_LEVEL_SQL = f"WITH {STRICT_CTE} SELECT hour, level, count(*) AS lines FROM strict GROUP BY ALL"
+
+LOG_COUNTS_BY_CALENDAR_HOUR_SQL = f"""WITH {POSITIONAL_CTE}
+SELECT substr(minute_ts, 1, 13) AS hour_ts, count(*) AS lines FROM pos WHERE minute_ts IS NOT NULL GROUP BY 1"""

@@ -193,3 +193,39 @@ TREE_HEIGHT_BY_GENUS_SKIP_INVALID_SQL = r"""
 WITH p AS (SELECT string_split(regexp_replace(value, ';+$', ''), ';') AS f FROM tree_lines)
 SELECT CASE WHEN len(f) >= 3 THEN f[3] ELSE 'Autres' END AS genus, avg(TRY_CAST(trim(f[7]) AS DOUBLE)) AS mean_height
 FROM p WHERE TRY_CAST(trim(f[7]) AS DOUBLE) IS NOT NULL GROUP BY 1"""
+
+
+RATE_COLUMNS = ["rate_2021", "male_2021", "female_2021"]
+
+
+def rate_describe(spark, base):
+    """count, mean, sample stddev, min and max of the 2021 rates of the enriched countries."""
+    from tessera.operators.core import describe_columns
+    return describe_columns(_enriched(spark, base), RATE_COLUMNS)
+
+
+def country_rate_null_profile(spark, base):
+    """NULL count of every column of the raw country rates."""
+    from tessera.operators.core import null_profile
+    return null_profile(read_table(spark, base, "country_rates"))
+
+
+def rate_2021_stats(spark, base):
+    """count, min, max, sum, mean and population stddev of the 2021 rate of the enriched countries."""
+    from tessera.operators.core import numeric_stats
+    return numeric_stats(_enriched(spark, base), "rate_2021")
+
+
+RATE_DESCRIBE_SQL = f"WITH {ENRICHED_CTE} " + " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", '{s}' AS statistic, CAST({f}({c}) AS DOUBLE) AS value FROM e"
+    for c in RATE_COLUMNS
+    for s, f in (("count", "count"), ("mean", "avg"), ("stddev", "stddev_samp"), ("min", "min"), ("max", "max")))
+
+COUNTRY_RATE_NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count_if({c} IS NULL) AS null_count FROM country_rates"
+    for c in ["country"] + [f"SuicideRate_{g}_RatePer100k_{y}" for y in (2021, 2020, 2019)
+                            for g in ("BothSexes", "Male", "Female")])
+
+RATE_2021_STATS_SQL = f"""WITH {ENRICHED_CTE}
+SELECT count(rate_2021) AS count, min(rate_2021) AS min, max(rate_2021) AS max, sum(rate_2021) AS sum,
+       avg(rate_2021) AS mean, stddev_pop(rate_2021) AS stddev FROM e"""

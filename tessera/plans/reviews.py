@@ -200,3 +200,17 @@ per AS (SELECT suspicion_reason, count(*) AS reviews FROM flags WHERE is_suspect
         ORDER BY reviews DESC, suspicion_reason LIMIT 5),
 u AS (SELECT * FROM per UNION ALL SELECT 'ANY', count_if(is_suspect) FROM flags)
 SELECT suspicion_reason, reviews, 100.0 * reviews / (SELECT count(*) FROM flags) AS pct FROM u"""
+
+
+def review_score_describe(spark, base):
+    """count, mean, sample stddev, min and max of the raw review score."""
+    from tessera.operators.core import describe_columns
+    return describe_columns(read_table(spark, base, "food_reviews"), ["Score"]).select("statistic", "value")
+
+
+REVIEW_SCORE_DESCRIBE_SQL = """
+SELECT 'count' AS statistic, CAST(count(Score) AS DOUBLE) AS value FROM food_reviews
+UNION ALL SELECT 'mean', avg(Score) FROM food_reviews
+UNION ALL SELECT 'stddev', stddev_samp(Score) FROM food_reviews
+UNION ALL SELECT 'min', CAST(min(Score) AS DOUBLE) FROM food_reviews
+UNION ALL SELECT 'max', CAST(max(Score) AS DOUBLE) FROM food_reviews"""
