@@ -173,12 +173,13 @@ def quartile_segment(score: F.Column) -> F.Column:
     )
 
 
-def rfm_quartiles(clean: DataFrame, polarity: str = "reference") -> DataFrame:
+def rfm_quartiles(clean: DataFrame, polarity: str = "classic") -> DataFrame:
     """Quartiles of R (ascending), F and M (descending), ties by user id; score and segment.
 
-    With ``polarity="reference"`` quartile 1 is the best buyer and the top
-    score is still named Champions, as the original analysis did; with
-    ``"corrected"`` each quartile is flipped (5 - q) so high scores are good.
+    With ``polarity="classic"`` quartile 1 is the best buyer while the
+    highest score sum is still named Champions, so the best buyers end up
+    Lost; with ``"corrected"`` each quartile is flipped (5 - q) so high
+    scores are good.
 
     The buyer table (one row per buyer) is written once to the shared folder
     and counted; each quartile is an exact ntile over it (distributed above

@@ -12,7 +12,7 @@ from tessera.sources.tables import read_table
 
 
 def tree_height_by_genus(spark, base, invalid: str = "zero"):
-    """Mean tree height per genus from the raw register lines (header lines count, as in the original job)."""
+    """Mean tree height per genus from the raw register lines (every line counts, header lines included)."""
     return G.mean_height_by_genus(G.tree_heights(read_table(spark, base, "tree_lines")), invalid)
 
 

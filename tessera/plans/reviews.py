@@ -99,8 +99,8 @@ def rating_sentiment_mismatch(spark, base, scorer: Scorer = word_list_polarity):
 def review_summary_export(spark, base, out: str | None = None, scorer: Scorer = word_list_polarity):
     """Whole review report: a global statistics JSON plus top products and top reviewers CSV files.
 
-    The score-sentiment correlation is taken on the repeatable sample, as the
-    original report did. Returns the one-row statistics.
+    The score-sentiment correlation is taken on the repeatable sample, the rows
+    that get scored. Returns the one-row statistics.
     """
     out = out or scratch_path(spark, "review-report")
     clean = load_clean(spark, base)
