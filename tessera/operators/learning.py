@@ -83,12 +83,17 @@ def silhouette(clustered: DataFrame, features: str = "features", pred: str = "cl
     return ClusteringEvaluator(featuresCol=features, predictionCol=pred, metricName="silhouette").evaluate(clustered)
 
 
-def kmeans_sweep(df: DataFrame, ks: Sequence[int], features: str = "features", seed: int = SEED) -> DataFrame:
-    """Training cost and silhouette for each k (one row per k)."""
-    rows = []
-    for k in ks:
+def kmeans_sweep(df: DataFrame, ks: Sequence[int], features: str = "features", seed: int = SEED,
+                 parallelism: int = 4) -> DataFrame:
+    """Training cost and silhouette for each k (one row per k); the fits are submitted side by side."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def one(k: int) -> tuple:
         model, clustered = kmeans_fit(df, k, features, seed=seed)
-        rows.append((int(k), float(model.summary.trainingCost), silhouette(clustered, features)))
+        return int(k), float(model.summary.trainingCost), silhouette(clustered, features)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = sorted(pool.map(one, list(ks)))
     schema = "k int, training_cost double, silhouette double"
     return df.sparkSession.createDataFrame(rows, schema)
 

@@ -179,7 +179,7 @@ def city_classifier_cv(spark, base):
     grid = ParamGridBuilder().addGrid(rf.numTrees, [10, 30]).addGrid(rf.maxDepth, [3, 5]).build()
     from pyspark.ml import Pipeline
     cv = CrossValidator(estimator=Pipeline(stages=stages), estimatorParamMaps=grid, numFolds=3, seed=ML.SEED,
-                        evaluator=MulticlassClassificationEvaluator(metricName="accuracy"))
+                        evaluator=MulticlassClassificationEvaluator(metricName="accuracy"), parallelism=4)
     model = cv.fit(data.persist())
     best = max(range(len(grid)), key=lambda i: model.avgMetrics[i])
     rows = [(f"trees={p[rf.numTrees]},depth={p[rf.maxDepth]}", "cv_accuracy", float(model.avgMetrics[i]))
