@@ -126,8 +126,9 @@ def classification_metrics(pred: DataFrame, label: str = "label", prediction: st
 
 
 def binary_auc(pred: DataFrame, label: str = "label", raw: str = "rawPrediction") -> float:
-    return float(BinaryClassificationEvaluator(labelCol=label, rawPredictionCol=raw, metricName="areaUnderROC")
-                 .evaluate(pred))
+    """Exact area under the ROC curve (no score binning)."""
+    return float(BinaryClassificationEvaluator(labelCol=label, rawPredictionCol=raw, metricName="areaUnderROC",
+                                               numBins=0).evaluate(pred))
 
 
 def confusion_matrix(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:

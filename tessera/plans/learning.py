@@ -168,7 +168,9 @@ def large_city_classifier(spark, base):
         .withColumn("label", (F.col("population") >= 100_000).cast("double"))
     train, test = ML.split_train_test(data, G.CITY_COLUMNS, 0.2)
     model = RandomForestClassifier(numTrees=50, maxDepth=5, seed=ML.SEED).fit(train)
-    return _classifier_report(spark, "random_forest", model.transform(test))
+    pred = model.transform(test)
+    auc = ML.metrics_frame(spark, [("random_forest", "roc_auc", ML.binary_auc(pred))])
+    return _classifier_report(spark, "random_forest", pred).unionByName(auc)
 
 
 def city_classifier_cv(spark, base):
