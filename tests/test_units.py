@@ -291,3 +291,18 @@ def test_per_class_report(spark):
     pred = spark.createDataFrame([(0.0, 0.0), (0.0, 1.0), (1.0, 1.0), (1.0, 1.0)], "label double, prediction double")
     rep = {r["class"]: (r["precision"], r["recall"], r["support"]) for r in per_class_report(pred).collect()}
     assert rep[0.0] == (1.0, 0.5, 1 + 1) and rep[1.0][0] == pytest.approx(2 / 3) and rep[1.0][1] == 1.0
+
+
+def test_project_conform_and_sample(spark):
+    from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+    df = spark.createDataFrame([("1", "x", "extra"), ("oops", "y", "more")], "a string, b string, c string")
+    projected = core.project(df, {"a": "id"}, {"id": "int"}, ["a", "b"]).collect()
+    assert [tuple(r) for r in projected] == [(1, "x"), (None, "y")]
+    schema = StructType([StructField("a", LongType()), StructField("z", DoubleType()), StructField("b", StringType())])
+    conformed = core.conform_schema(df, schema)
+    assert conformed.columns == ["a", "z", "b"] and conformed.first()["z"] is None
+    rows = spark.range(0, 20000).withColumnRenamed("id", "k")
+    first = {r["k"] for r in core.sample_rows(rows.repartition(5), 0.1, ["k"]).collect()}
+    second = {r["k"] for r in core.sample_rows(rows.repartition(13), 0.1, ["k"]).collect()}
+    assert first == second and 1700 < len(first) < 2300
+    assert core.sample_rows(rows, 0.1, ["k"], cap=50).count() == 50
