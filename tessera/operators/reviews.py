@@ -7,7 +7,7 @@ The regular expressions are Java patterns evaluated on the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.time import epoch_seconds_utc_text
@@ -139,14 +139,28 @@ def flag_suspicious(clean: DataFrame) -> DataFrame:
 
 
 def suspicion_summary(flagged: DataFrame, top: int = 5) -> DataFrame:
-    """Suspects per reason combination (the five most frequent) plus an ``ANY`` row."""
-    totals = flagged.agg(F.count(F.lit(1)).alias("_clean"), F.count_if("is_suspect").alias("_any"))
-    per_reason = flagged.where("is_suspect").groupBy("suspicion_reason").agg(F.count(F.lit(1)).alias("reviews"))
-    best = top_k(per_reason, [F.col("reviews").desc(), F.col("suspicion_reason").asc()], top).drop("rank")
-    any_row = totals.select(F.lit("ANY").alias("suspicion_reason"), F.col("_any").alias("reviews"))
-    both = best.unionByName(any_row)
-    return with_scalar(both, totals.select("_clean")).select(
-        "suspicion_reason", "reviews", (F.col("reviews") * 100.0 / F.col("_clean")).alias("pct"))
+    """Suspects per reason combination (the five most frequent) plus an ``ANY`` row.
+
+    One ``rollup`` over (is_suspect, reason) yields the per-reason counts,
+    the suspect total and the grand total in a single pass; the ranking and
+    the shares are then read off that table of at most a few rows.
+    """
+    rolled = flagged.rollup("is_suspect", "suspicion_reason").agg(
+        F.count(F.lit(1)).alias("reviews"), F.grouping_id().alias("_g"))
+    everything = Window.orderBy("_g").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    level0 = (F.col("_g") == 0) & F.col("is_suspect")
+    ranked = (rolled
+              .withColumn("_clean", F.max(F.when(F.col("_g") == 3, F.col("reviews"))).over(everything))
+              .withColumn("_any", F.coalesce(F.max(F.when((F.col("_g") == 1) & F.col("is_suspect"), F.col("reviews")))
+                                             .over(everything), F.lit(0)))
+              .withColumn("_r", F.row_number().over(Window.orderBy(
+                  (~level0).alias("_not_reason"), F.col("reviews").desc(), F.col("suspicion_reason").asc()))))
+    keep = (level0 & (F.col("_r") <= top)) | (F.col("_g") == 3)
+    out = ranked.where(keep).select(
+        F.when(F.col("_g") == 3, F.lit("ANY")).otherwise(F.col("suspicion_reason")).alias("suspicion_reason"),
+        F.when(F.col("_g") == 3, F.col("_any")).otherwise(F.col("reviews")).alias("reviews"), "_clean")
+    return out.select("suspicion_reason", "reviews",
+                      F.try_divide(F.col("reviews") * 100.0, F.col("_clean")).alias("pct"))
 
 
 def sample_reviews(clean: DataFrame, fraction: float = 0.09, seed: int = 42, cap: int | None = 50_000) -> DataFrame:
