@@ -288,14 +288,24 @@ def conform_schema(df: DataFrame, schema) -> DataFrame:
 def sample_rows(df: DataFrame, fraction: float, keys: Sequence[str], seed: int = 42, cap: int | None = None) -> DataFrame:
     """Repeatable Bernoulli sample: a row is kept when a seeded hash of its keys falls under ``fraction``.
 
-    The same rows come back whatever the partitioning; ``cap`` keeps the rows
-    with the smallest hashes (a per-partition top-k).
+    The same rows come back whatever the partitioning. ``cap`` keeps the kept
+    rows with the smallest hashes. Hashes are uniform, so a first cut at a
+    threshold a few times ``cap / rows`` leaves only a few times ``cap`` rows;
+    when a count confirms at least ``cap`` of them pass, the top-k runs on
+    those alone (the same rows, since every row under the cut has a smaller
+    hash than every row above it), instead of merging ``cap`` rows from every
+    partition in one task.
     """
     u = F.pmod(F.xxhash64(*[F.col(k) for k in keys], F.lit(seed)), F.lit(1 << 40)).cast("double") / float(1 << 40)
-    kept = df.withColumn("_u", u).where(F.col("_u") < fraction)
-    if cap is not None:
-        kept = kept.orderBy("_u", *keys).limit(cap)
-    return kept.drop("_u")
+    hashed = df.withColumn("_u", u)
+    kept = hashed.where(F.col("_u") < fraction)
+    if cap is None:
+        return kept.drop("_u")
+    rows = df.count()
+    cut = min(fraction, (4.0 * cap + 64.0) / max(rows, 1))
+    narrowed = hashed.where(F.col("_u") < cut)
+    source = narrowed if cut < fraction and narrowed.count() >= cap else kept
+    return source.orderBy("_u", *keys).limit(cap).drop("_u")
 
 
 def label_timeseries(df: DataFrame, ts: str, label: str, labels: Sequence[str], every: str = "1 hour") -> DataFrame:

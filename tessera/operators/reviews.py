@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.time import epoch_seconds_utc_text
-from tessera.operators.core import top_k, with_scalar
+from tessera.operators.core import sample_rows, top_k, with_scalar
 from tessera.operators.inference import Scorer, score_polarity
 
 # Review cleaning patterns: markup tags (shortest match), and the characters kept.
@@ -164,18 +164,8 @@ def suspicion_summary(flagged: DataFrame, top: int = 5) -> DataFrame:
 
 
 def sample_reviews(clean: DataFrame, fraction: float = 0.09, seed: int = 42, cap: int | None = 50_000) -> DataFrame:
-    """Repeatable Bernoulli sample keyed on ``Id``, capped at ``cap`` rows.
-
-    Each row is kept when a seeded hash of its Id falls under ``fraction``, so
-    the same Ids come back whatever the partitioning. The cap keeps the rows
-    with the smallest hashes, a per-partition top-k.
-    """
-    h = F.xxhash64(F.col("Id"), F.lit(seed))
-    u = F.pmod(h, F.lit(1 << 40)).cast("double") / float(1 << 40)
-    kept = clean.withColumn("_u", u).where(F.col("_u") < fraction)
-    if cap is not None:
-        kept = kept.orderBy("_u", "Id").limit(cap)
-    return kept.drop("_u")
+    """Repeatable Bernoulli sample keyed on ``Id``, capped at ``cap`` rows (see :func:`core.sample_rows`)."""
+    return sample_rows(clean, fraction, ["Id"], seed, cap)
 
 
 def polarity(clean: DataFrame, scorer: Scorer, max_chars: int = 300) -> DataFrame:

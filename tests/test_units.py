@@ -306,3 +306,11 @@ def test_project_conform_and_sample(spark):
     second = {r["k"] for r in core.sample_rows(rows.repartition(13), 0.1, ["k"]).collect()}
     assert first == second and 1700 < len(first) < 2300
     assert core.sample_rows(rows, 0.1, ["k"], cap=50).count() == 50
+
+
+def test_capped_sample_equals_plain_top_k(spark):
+    rows = spark.range(0, 100000).withColumnRenamed("id", "k")
+    got = sorted(r["k"] for r in core.sample_rows(rows, 0.09, ["k"], cap=700).collect())
+    u = F.pmod(F.xxhash64("k", F.lit(42)), F.lit(1 << 40)).cast("double") / float(1 << 40)
+    plain = rows.withColumn("_u", u).where(F.col("_u") < 0.09).orderBy("_u", "k").limit(700)
+    assert got == sorted(r["k"] for r in plain.collect())
