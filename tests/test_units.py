@@ -314,3 +314,17 @@ def test_capped_sample_equals_plain_top_k(spark):
     u = F.pmod(F.xxhash64("k", F.lit(42)), F.lit(1 << 40)).cast("double") / float(1 << 40)
     plain = rows.withColumn("_u", u).where(F.col("_u") < 0.09).orderBy("_u", "k").limit(700)
     assert got == sorted(r["k"] for r in plain.collect())
+
+
+def test_empty_inputs_do_not_fail(spark):
+    empty_events = C.clean_events(events(spark, []))
+    kpis = C.commerce_kpis(empty_events).first()
+    assert kpis["total_orders"] == 0 and kpis["aov"] == 0.0 and kpis["cart_abandonment"] == 0.0
+    assert C.rfm_quartiles(empty_events).count() == 0
+    assert C.funnel(empty_events).count() == 0
+    lines = spark.createDataFrame([], "line_id long, value string")
+    assert L.parse_strict(lines).count() == 0 and L.overview(L.parse_strict(lines)).first()["lines_per_minute"] == 0.0
+    bins = core.histogram(spark.createDataFrame([], "x double"), "x", 5).collect()
+    assert len(bins) == 5 and all(b["count"] == 0 for b in bins)
+    flagged = R.flag_suspicious(R.clean_reviews(review(spark, [])))
+    assert R.suspicion_summary(flagged).count() == 0
