@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numeric import ratio_or_zero
 from tessera.functions.time import utc_date, utc_wallclock
-from tessera.operators.core import global_ntile, materialize, top_k, with_scalar, zero_filled_pivot
+from tessera.operators.core import global_ntile, top_k, with_scalar, zero_filled_pivot
 
 EVENT_TYPES = ["cart", "purchase", "view"]
 
@@ -181,19 +181,14 @@ def rfm_quartiles(clean: DataFrame, polarity: str = "classic") -> DataFrame:
     Lost; with ``"corrected"`` each quartile is flipped (5 - q) so high
     scores are good.
 
-    The buyer table (one row per buyer) is written once to the shared folder
-    and counted; each quartile is an exact ntile over it (distributed above
-    a million buyers), joined back by user.
+    Each quartile is an exact distributed ntile over the buyer table, which has
+    one row per buyer.
     """
-    rfm = materialize(rfm_scores(clean), "rfm-buyers")
-    buyers = rfm.count()
+    tiled = rfm_scores(clean)
     uid = F.col("user_id").asc()
-    tiled = rfm
     for col, order in (("r_quartile", F.col("recency").asc()), ("f_quartile", F.col("frequency").desc()),
                        ("m_quartile", F.col("monetary").desc())):
-        base = rfm.select("user_id", "recency", "frequency", "monetary")
-        tile = global_ntile(base, [order, uid], 4, col, total=buyers).select("user_id", col)
-        tiled = tiled.join(tile, "user_id")
+        tiled = global_ntile(tiled, [order, uid], 4, col)
     if polarity == "corrected":
         for c in ("r_quartile", "f_quartile", "m_quartile"):
             tiled = tiled.withColumn(c, (F.lit(5) - F.col(c)).cast("int"))

@@ -134,28 +134,28 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_name: str = "_rank"
                 partitions: int | None = None, total_name: str | None = None) -> DataFrame:
     """Exact 1-based rank of every row under ``order`` without a one-task window.
 
-    Rows are range-partitioned on the sort key and sorted inside each
-    partition; a row's rank is its position in its partition plus the number
-    of rows in all earlier partitions. The per-partition counts table has one
-    row per partition, so its broadcast is bounded by the partition count.
-    ``order`` must end with a unique key. With ``total_name`` the row count of
-    the whole table is attached too, from the same counts table.
+    Rows are range-partitioned on the sort key, sorted inside each partition
+    and written once with their partition and position; a row's rank is its
+    position plus the number of rows in all earlier partitions. Counts and rows
+    come from that one copy, because a second range shuffle may sample other
+    bounds. The table of offsets has one row per partition, which bounds its
+    broadcast. ``order`` must end with a unique key. With ``total_name`` the row
+    count of the whole table is attached too.
     """
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n_parts, *order)
-        .sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    placed = materialize(
+        ranged.sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33))
+        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33)),
+        "ranked-rows",
     )
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    counts = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     everything = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = counts.withColumn(
         "_off",
         F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).withColumn("_all", F.sum("_n").over(everything)).select("_pid", "_off", "_all")
-    ranked = ranged.join(F.broadcast(offsets), "_pid").withColumn(rank_name, F.col("_off") + F.col("_pos") + F.lit(1))
+    ranked = placed.join(F.broadcast(offsets), "_pid").withColumn(rank_name, F.col("_off") + F.col("_pos") + F.lit(1))
     if total_name:
         ranked = ranked.withColumn(total_name, F.col("_all"))
     return ranked.drop("_pid", "_pos", "_off", "_all")
@@ -176,25 +176,10 @@ def ntile_column(rank: Column, n: Column, tiles: int) -> Column:
     return F.when(rank <= cut, first).otherwise(later).cast("int")
 
 
-SINGLE_TASK_ROWS = 1_000_000
-
-
 def global_ntile(df: DataFrame, order: Sequence[Column], tiles: int, out: str,
-                 partitions: int | None = None, total: int | None = None,
-                 single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
-    """Exact ``ntile`` over the whole table, computed with :func:`global_rank`.
-
-    The row count comes from the per-partition counts of the same pass;
-    ``total`` gives it when the caller already knows it. When that known count
-    is at most ``single_task_rows``, one sorted window task is cheaper than a
-    range shuffle and is used instead; without a known bound the distributed
-    rank is always used.
-    """
-    if total is not None and total <= single_task_rows:
-        return df.withColumn(out, F.ntile(tiles).over(Window.orderBy(*order)).cast("int"))
+                 partitions: int | None = None) -> DataFrame:
+    """Exact ``ntile`` over the whole table, computed with :func:`global_rank`."""
     ranked = global_rank(df, order, "_rank", partitions, total_name="_total")
-    if total is not None:
-        ranked = ranked.withColumn("_total", F.lit(int(total)).cast("long"))
     return ranked.withColumn(out, ntile_column(F.col("_rank"), F.col("_total"), tiles)).drop("_rank", "_total")
 
 

@@ -264,14 +264,14 @@ def test_stars_and_toxicity_rules(spark):
                                                                      (1.0, "positive")]
 
 
-def test_global_ntile_small_path_matches_distributed(spark):
-    rows = [(i, (i * 13) % 17) for i in range(1, 58)]
-    df = spark.createDataFrame(rows, "id int, v int")
-    order = [F.col("v").asc(), F.col("id").asc()]
-    small = {r["id"]: r["q"] for r in core.global_ntile(df, order, 4, "q", total=57).collect()}
-    big = {r["id"]: r["q"] for r in core.global_ntile(df, order, 4, "q", total=57, single_task_rows=0,
-                                                        partitions=5).collect()}
-    assert small == big
+def test_global_rank_of_a_large_table_with_carried_columns(spark):
+    rows = 1_200_000
+    df = spark.range(rows).select(F.col("id"), F.pmod(F.xxhash64("id"), F.lit(1000)).alias("v"),
+                                  F.concat(F.lit("row "), F.col("id")).alias("carried"))
+    ranked = core.global_rank(df, [F.col("v"), F.col("id")], "r", partitions=7)
+    plain = df.select("id", F.row_number().over(Window.orderBy("v", "id")).alias("expected"))
+    wrong = ranked.join(plain, "id").where("r != expected or carried != concat('row ', id)")
+    assert ranked.count() == rows and wrong.count() == 0
 
 
 def test_partitioned_writer_and_file_listing(spark, tmp_path):
