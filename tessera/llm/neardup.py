@@ -158,7 +158,8 @@ def _verified(docs: DataFrame, nodes: DataFrame, groups: DataFrame, settings: Jo
     """Exact comparison inside each group: per member and task, its linked documents and a link (a, b) into its part."""
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
     wanted = materialize(groups.join(sizes, "component").join(nodes.drop("signature"), "node"), "candidates")
-    texts = docs.select(F.col("doc_id").cast("long").alias("first_id"), "text").join(wanted, "first_id")
+    # A merge join at every size: the candidates grow with the corpus, so a broadcast would only suit small ones.
+    texts = docs.select(F.col("doc_id").cast("long").alias("first_id"), "text").join(wanted.hint("merge"), "first_id")
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch, number in whole_groups(batches, ["component", "low", "high"]):
