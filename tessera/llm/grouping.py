@@ -101,3 +101,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = materialize(_towards_minimum(_towards_minimum(links, True), False), "links")
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until ``df`` has no such column."""
+    while name.lower() in {c.lower() for c in df.columns}:
+        name = f"_{name}"
+    return name
