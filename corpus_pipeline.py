@@ -9,6 +9,7 @@ tasks and never the whole run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.llm import mixing, neardup, pii, quality, tokens
 from tessera.operators.core import materialize
@@ -26,8 +27,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The same documents with surrogates for personal data."""
-    return pii.replace_personal_data(docs)
+    """The same documents with surrogates for personal data, and their length brought up to date."""
+    return pii.replace_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

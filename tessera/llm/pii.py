@@ -3,7 +3,7 @@
 Emails, phone, card and account numbers, IP addresses, secrets and names after a
 form of address are detected by pattern. Each entity gets one surrogate in the
 whole corpus: drawn from a keyed hash, in the entity's own layout, letter case
-and script, with a valid check digit for cards and the person's gender for given
+and script, with a valid check digit for cards that had one and the person's gender for given
 names. An entity written in several ways, such as a phone number with and without
 brackets or a surname with and without a given name, keeps one identity.
 
@@ -63,7 +63,7 @@ def _kind(found: Column) -> Column:
     kinds = F.lit("secret")  # its pattern looks at what stands before the match, so it is what remains
     for kind, pattern in reversed([item for item in PATTERNS.items() if item[0] != "secret"]):
         kinds = F.when(found.rlike(f"^(?:{pattern})$"), kind).otherwise(kinds)
-    return F.when((kinds == "card") & (luhn_total(F.regexp_replace(found, r"\D", "")) % 10 != 0), None).otherwise(kinds)
+    return kinds
 
 
 def _parts(found: Column, kind: Column) -> Column:
@@ -102,7 +102,8 @@ def _drawn(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
     email = F.concat(redrawn(F.substring_index(identity, "@", 1), 26), more, F.lit("@mail"), (number(31) % 10).cast("string"),
                      F.lit(".example."), pick(("com", "org", "net"), 30))
     card = F.concat(F.left(identity, F.lit(1)), redrawn(F.substring(identity, 2, 14), 26))
-    check = (10 - luhn_total(F.concat(card, F.lit("0"))) % 10) % 10
+    check = F.when(luhn_total(identity) % 10 == 0, (10 - luhn_total(F.concat(card, F.lit("0"))) % 10) % 10).otherwise(
+        number(15) % 10)
     account = F.concat(F.left(identity, F.lit(2)), redrawn(F.substring(identity, 3, 40), 26))
     address = F.concat_ws(".", *[(number(i) % 254 + 1).cast("string") for i in range(4)])
     secret = F.when(identity.rlike(r"^[\da-f]+$"), redrawn(identity, 6)).when(
