@@ -200,7 +200,7 @@ def publishable_posts(posts: DataFrame) -> DataFrame:
     """Post records as keyed JSON messages: key = post id, value = the record plus type and marker."""
     body = F.struct(*[F.col(c) for c in POST_COLUMNS], F.lit("post").alias("content_type"),
                     F.lit(True).alias("_cleaned"))
-    return posts.select(*KEYS, F.col("id").alias("key"), F.to_json(body).alias("value"))
+    return posts.select(*KEYS, F.col("id").alias("key"), F.to_json(body, {"ignoreNullFields": "false"}).alias("value"))
 
 
 def replay_first(messages: DataFrame, topic: str = "forum.posts") -> DataFrame:

@@ -48,11 +48,7 @@ def right_size(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
     per partition; small data in many partitions pays that cost many times
     over, large data gets one partition per ``rows_per_partition`` rows.
     """
-    spark = df.sparkSession
-    rows = df.count()
-    cap = max(1, spark.sparkContext.defaultParallelism * 4)
-    parts = max(1, min(cap, -(-rows // rows_per_partition)))
-    return df.repartition(parts).persist()
+    return df.repartition(max(1, -(-df.count() // rows_per_partition))).persist()
 
 
 def assemble(cols: Sequence[str], out: str = "features", skip_invalid: bool = True) -> VectorAssembler:

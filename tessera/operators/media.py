@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Extension from the response's content type, in this order.
@@ -152,16 +152,15 @@ def prepare_pixels(px: np.ndarray, resize: int = 256, crop: int = 224) -> np.nda
     return norm.transpose(2, 0, 1)
 
 
-def meta_category(label: str) -> str:
-    low = label.lower()
-    for category, words in META_CATEGORIES.items():
-        if any(w in low for w in words):
-            return category
-    return "other"
+def meta_category(label: Column) -> Column:
+    """The first category with a keyword inside ``label``, else other; NULL stays NULL."""
+    found = F.lit("other")
+    for category, words in reversed(META_CATEGORIES.items()):
+        found = F.when(F.lower(label).rlike("|".join(words)), category).otherwise(found)
+    return F.when(label.isNotNull(), found)
 
 
-CLASSIFY_SCHEMA = ("path string, status string, top_labels array<string>, top_scores array<double>, "
-                   "meta_category string")
+CLASSIFY_SCHEMA = ("path string, status string, top_labels array<string>, top_scores array<double>")
 
 
 def classify_images(stored: DataFrame, model, labels: list[str], top_k: int = 5,
@@ -177,7 +176,7 @@ def classify_images(stored: DataFrame, model, labels: list[str], top_k: int = 5,
             for path, content in zip(pdf["path"], pdf["content"]):
                 px = decoder(bytes(content)) if content is not None else None
                 if px is None:
-                    out.append((path, "error", None, None, None))
+                    out.append((path, "error", None, None))
                 else:
                     paths.append(path)
                     arrays.append(prepare_pixels(px))
@@ -189,10 +188,11 @@ def classify_images(stored: DataFrame, model, labels: list[str], top_k: int = 5,
                 for i, p in enumerate(prob):
                     order = np.argsort(-p, kind="stable")[:top_k]
                     names = [labels[j] for j in order]
-                    out.append((paths[start + i], "ok", names, [float(p[j]) for j in order], meta_category(names[0])))
-            yield pd.DataFrame(out, columns=["path", "status", "top_labels", "top_scores", "meta_category"])
+                    out.append((paths[start + i], "ok", names, [float(p[j]) for j in order]))
+            yield pd.DataFrame(out, columns=["path", "status", "top_labels", "top_scores"])
 
-    return stored.select("path", "content").mapInPandas(run, CLASSIFY_SCHEMA)
+    classified = stored.select("path", "content").mapInPandas(run, CLASSIFY_SCHEMA)
+    return classified.withColumn("meta_category", meta_category(F.get("top_labels", F.lit(0))))
 
 
 def embed_images(stored: DataFrame, network, decoder: Decoder = decode_bmp, batch: int = 32) -> DataFrame:

@@ -168,7 +168,7 @@ def sample_reviews(clean: DataFrame, fraction: float = 0.09, seed: int = 42, cap
     return sample_rows(clean, fraction, ["Id"], seed, cap)
 
 
-def polarity(clean: DataFrame, scorer: Scorer, max_chars: int = 300) -> DataFrame:
+def polarity(clean: DataFrame, scorer: Scorer, max_chars: int | None = 300) -> DataFrame:
     return score_polarity(clean, "Text", scorer, "polarity", max_chars=max_chars)
 
 

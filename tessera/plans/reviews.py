@@ -92,20 +92,20 @@ def sentiment_by_score(spark, base, scorer: Scorer = word_list_polarity):
 
 def rating_sentiment_mismatch(spark, base, scorer: Scorer = word_list_polarity):
     """Clean reviews whose stars contradict their text polarity."""
-    scored = R.polarity(load_clean(spark, base), scorer)
+    scored = R.polarity(load_clean(spark, base), scorer, max_chars=None)
     return R.rating_sentiment_mismatch(scored).select("Id", "ProductId", "UserId", "Score", "polarity", "Text")
 
 
 def review_summary_export(spark, base, out: str | None = None, scorer: Scorer = word_list_polarity):
     """Whole review report: a global statistics JSON plus top products and top reviewers CSV files.
 
-    The score-sentiment correlation is taken on the repeatable sample, the rows
-    that get scored. Returns the one-row statistics.
+    The score-sentiment correlation covers the whole text of every clean review.
+    Returns the one-row statistics.
     """
     out = out or scratch_path(spark, "review-report")
     clean = load_clean(spark, base)
     flagged = R.flag_suspicious(clean)
-    scored = R.polarity(R.sample_reviews(clean), scorer)
+    scored = R.polarity(clean, scorer, max_chars=None)
     summary = R.review_summary(clean, flagged, scored)
     export_json(summary, f"{out}/global_stats")
     export_csv(R.top_rated_products(R.product_review_stats(clean), 100).orderBy("rank"), f"{out}/top_products")
