@@ -31,14 +31,18 @@ def split_train_test(df: DataFrame, keys: Sequence[str], test: float = 0.2, seed
                      stratify: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Repeatable train/test split keyed on a seeded hash of ``keys``.
 
-    Every row is placed by its own hash, so the split needs no shuffle and no
-    class-wide window. With ``stratify`` the hash also takes the class, so
-    each class is cut by an independent rule and keeps its share on both
-    sides (up to sampling noise of a few rows per class).
+    Every row is placed by its own hash, so a plain split needs no shuffle.
+    With ``stratify`` each class is cut at its own quantile of the hashes, so it
+    has its share on both sides; a class of one row is only trained on.
     """
-    cols = list(keys) + ([stratify] if stratify else [])
-    h = df.withColumn("_h", hash_fraction(cols, seed))
-    return h.where(F.col("_h") >= test).drop("_h"), h.where(F.col("_h") < test).drop("_h")
+    h = df.withColumn("_h", hash_fraction(keys, seed))
+    if stratify is None:
+        return h.where(F.col("_h") >= test).drop("_h"), h.where(F.col("_h") < test).drop("_h")
+    cuts = h.groupBy(F.col(stratify).alias("_class")).agg(
+        F.percentile_approx("_h", test, 10_000).alias("_cut"), F.max("_h").alias("_last"))
+    placed = h.join(cuts, F.col(stratify).eqNullSafe(F.col("_class")))
+    tested = (F.col("_h") <= F.col("_cut")) & (F.col("_h") < F.col("_last"))
+    return tuple(placed.where(side).select(*df.columns) for side in (~tested, tested))
 
 
 def right_size(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:

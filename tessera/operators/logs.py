@@ -111,26 +111,28 @@ def overview(parsed: DataFrame) -> DataFrame:
     return base.withColumn("lines_per_minute", ratio_or_zero(F.col("parsed_lines"), F.col("distinct_minutes")))
 
 
+def bucket_counts(parsed: DataFrame, reports: dict[str, str]) -> DataFrame:
+    """Line counts per value of several columns in one pass; ``reports`` maps a report's name to its column."""
+    keys = F.array(*[F.struct(F.lit(name).alias("report"), F.col(col).alias("key")) for name, col in reports.items()])
+    return parsed.select(F.explode(keys).alias("k")).groupBy(
+        F.col("k.report").alias("report"), F.col("k.key").alias("key")).agg(F.count(F.lit(1)).alias("count"))
+
+
 def rate_stats(tolerant: DataFrame) -> DataFrame:
     """Mean, max and min lines per minute bucket and per hour bucket (UNKNOWN included)."""
-    def one(grain: str, col: str) -> DataFrame:
-        per = tolerant.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-        return per.agg(
-            F.lit(grain).alias("grain"), F.count(F.lit(1)).alias("buckets"), F.avg("n").alias("mean_count"),
-            F.max("n").alias("max_count"), F.min("n").alias("min_count"),
-        )
+    counts = bucket_counts(tolerant, {"minute": "minute_bucket", "hour": "hour_bucket"})
+
+    def stats(grain: str) -> F.Column:
+        n = F.when(F.col("report") == grain, F.col("count"))
+        return F.struct(F.lit(grain).alias("grain"), F.count(n).alias("buckets"), F.avg(n).alias("mean_count"),
+                        F.max(n).alias("max_count"), F.min(n).alias("min_count"))
 
-    return one("minute", "minute_bucket").unionByName(one("hour", "hour_bucket"))
+    return counts.agg(F.array(stats("minute"), stats("hour")).alias("grains")).select(F.inline("grains"))
 
 
 def report_counts(tolerant: DataFrame) -> DataFrame:
     """Line counts per level, hour bucket and minute bucket as (report, key, count) rows."""
-    parts = [
-        tolerant.groupBy(F.col(col).alias("key")).agg(F.count(F.lit(1)).alias("count"))
-        .select(F.lit(report).alias("report"), "key", "count")
-        for report, col in (("level", "level"), ("hour", "hour_bucket"), ("minute", "minute_bucket"))
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return bucket_counts(tolerant, {"level": "level", "hour": "hour_bucket", "minute": "minute_bucket"})
 
 
 def top_keys(parsed: DataFrame, key: str, k: int) -> DataFrame:

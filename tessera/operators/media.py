@@ -17,7 +17,8 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Extension from the response's content type, in this order.
@@ -59,13 +60,24 @@ def image_extension(url: F.Column, content_type: F.Column) -> F.Column:
     return expr.otherwise(F.lit(DEFAULT_EXT))
 
 
+def _known_paths(spark: SparkSession, root: str) -> DataFrame | None:
+    """Paths of the images under ``root``; None before the first were stored."""
+    try:
+        return spark.read.parquet(root).select("path")
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def store_media(fetched: DataFrame, root: str) -> DataFrame:
     """Keep usable downloads and store them as binary rows under the post date.
 
     ``fetched`` has ``post_id, image_index, url, status, content_type,
     content`` and the post's ``created_utc``. Kept: status 200 with an
     ``image/*`` or ``application/octet-stream`` type. Each image is named
-    ``{post}_{index}{ext}``. Returns, per post, the stored paths in index order.
+    ``{post}_{index}{ext}``. One that ``root`` already holds is not stored again.
+    Returns, per post, the stored paths in index order.
     """
     ct = F.coalesce(F.col("content_type"), F.lit(""))
     ok = (F.col("status") == 200) & (ct.startswith("image/") | ct.contains("application/octet-stream"))
@@ -79,7 +91,9 @@ def store_media(fetched: DataFrame, root: str) -> DataFrame:
             .withColumn("path", F.concat_ws("/", F.lit(root.rstrip("/")), F.concat(F.lit("year="), "year"),
                                             F.concat(F.lit("month="), "month"), F.concat(F.lit("day="), "day"), "name"))
             .withColumn("size", F.length("content").cast("long")))
-    (rows.select("post_id", "image_index", "name", "path", "content_type", "size", "content", "year", "month", "day")
+    known = _known_paths(fetched.sparkSession, root)
+    new = rows if known is None else rows.join(known, "path", "left_anti")
+    (new.select("post_id", "image_index", "name", "path", "content_type", "size", "content", "year", "month", "day")
      .write.mode("append").partitionBy("year", "month", "day").parquet(root))
     stored = rows.select("post_id", "image_index", "path")
     return stored.groupBy("post_id").agg(

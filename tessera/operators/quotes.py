@@ -1,16 +1,19 @@
 """Quote feed: extraction from stored pages, enrichment, recent buffer and dashboard summaries.
 
-Extraction is regular-expression work on the stored HTML, one page per row,
-so pages never leave their partition. Entity decoding is the only Python
-step and only sees texts that contain ``&``.
+Pages are read by an HTML parser in Arrow batches, one page per row, so they
+never leave their partition. Everything after that is column expressions.
 """
 
 from __future__ import annotations
 
+from html.parser import HTMLParser
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tessera.functions.text import decode_entities, keyword_match, lexicon_sentiment, strip_space
+from tessera.functions.text import keyword_match, lexicon_sentiment, strip_space
 from tessera.functions.time import iso_utc, utc_format
 from tessera.operators.core import label_timeseries, top_k
 
@@ -21,29 +24,63 @@ TITLE_PREFIX = "Citation de "
 TITLE_PREFIXES_REMOVED = ["Citation de ", "Quote by "]
 FEED_SOURCE = "QuotesBot"
 
-QUOTE_BLOCK = r'(?s)<div\s[^>]*?class="quote"[^>]*>(.*?)(?=<div\s[^>]*?class="quote"|\z)'
-TEXT_SPAN = r'(?s)<span\s[^>]*?class="text"[^>]*>(.*?)</span>'
-AUTHOR_SMALL = r'(?s)<small\s[^>]*?class="author"[^>]*>(.*?)</small>'
-ANY_TAG = r"<[^>]*>"
-
-
-def _element_text(raw: F.Column) -> F.Column:
-    return strip_space(decode_entities(F.regexp_replace(raw, ANY_TAG, "")))
+# Element name -> its class attribute in a quote block.
+QUOTE_PARTS = {"div": "quote", "span": "text", "small": "author"}
+
+
+class QuoteReader(HTMLParser):
+    """Collects the quote blocks of a page, each with the text of its first text and author elements."""
+
+    def __init__(self):
+        super().__init__()
+        self.blocks: list[dict[str, str]] = []
+        self._open: list[tuple[str, str | None, list[dict[str, str]]]] = []
+
+    def handle_starttag(self, tag, attrs):
+        if tag not in QUOTE_PARTS:
+            return
+        part = QUOTE_PARTS[tag] if dict(attrs).get("class") == QUOTE_PARTS[tag] else None
+        filled = []
+        if part == "quote":
+            filled = [{}]
+            self.blocks += filled
+        elif part:
+            filled = [b for _, kind, blocks in self._open if kind == "quote" for b in blocks if part not in b]
+            for block in filled:
+                block[part] = ""
+        self._open.append((tag, part, filled))
+
+    def handle_endtag(self, tag):
+        for at in reversed(range(len(self._open))):
+            if self._open[at][0] == tag:
+                del self._open[at:]
+                break
+
+    def handle_data(self, data):
+        for _, part, blocks in self._open:
+            if part != "quote":
+                for block in blocks:
+                    block[part] += data
+
+
+@F.pandas_udf(T.ArrayType(T.StructType().add("position", T.IntegerType()).add("author", T.StringType())
+                          .add("text", T.StringType())))
+def _page_quotes(pages: pd.Series) -> pd.Series:
+    def read(page: str | None) -> list[dict]:
+        reader = QuoteReader()
+        reader.feed(page or "")
+        reader.close()
+        return [{"position": i, "author": b["author"], "text": b["text"]}
+                for i, b in enumerate(reader.blocks, start=1) if len(b) == 2]
+
+    return pages.map(read)
 
 
 def extract_quotes(pages: DataFrame) -> DataFrame:
     """One row per complete quote block: its 1-based position among the page's blocks, text and author."""
-    blocks = pages.select(
-        "page_id", "url", "fetched_at",
-        F.posexplode(F.regexp_extract_all(F.col("html"), F.lit(QUOTE_BLOCK), 1)).alias("pos", "block"),
-    )
-    has_text = F.col("block").rlike(TEXT_SPAN)
-    has_author = F.col("block").rlike(AUTHOR_SMALL)
-    return blocks.where(has_text & has_author).select(
-        "page_id", (F.col("pos") + 1).cast("int").alias("position"), "url", "fetched_at",
-        _element_text(F.regexp_extract(F.col("block"), AUTHOR_SMALL, 1)).alias("author"),
-        _element_text(F.regexp_extract(F.col("block"), TEXT_SPAN, 1)).alias("text"),
-    )
+    found = pages.select("page_id", "url", "fetched_at", F.explode(_page_quotes("html")).alias("q"))
+    return found.select("page_id", "q.position", "url", "fetched_at", strip_space(F.col("q.author")).alias("author"),
+                        strip_space(F.col("q.text")).alias("text"))
 
 
 def to_messages(quotes: DataFrame) -> DataFrame:
