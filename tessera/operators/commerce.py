@@ -13,7 +13,7 @@ exact distributed rank instead of an unpartitioned window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import ratio_or_zero
@@ -336,3 +336,37 @@ def top_products_by_revenue(clean: DataFrame, k: int = 10) -> DataFrame:
 def top_spenders(clean: DataFrame, k: int = 5) -> DataFrame:
     spend = purchases(clean).groupBy("user_id").agg(F.sum("price").alias("total_spent"))
     return top_k(spend, [F.col("total_spent").desc(), F.col("user_id").asc()], k)
+
+
+def weekday_best_sellers(clean: DataFrame, k: int = 10) -> DataFrame:
+    """The k products with the most purchases of each weekday, ties to the smaller product id."""
+    sales = purchases(clean).where(F.col("day_of_week").isNotNull()).groupBy("day_of_week", "product_id").agg(
+        F.count(F.lit(1)).alias("sales"))
+    order = Window.partitionBy("day_of_week").orderBy(F.desc("sales"), "product_id")
+    return sales.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "day_of_week", "rank", "product_id", "sales")
+
+
+def weekly_retention(clean: DataFrame) -> DataFrame:
+    """Users of each week's cohort (their first week, from Monday) who are active again in it and in later weeks."""
+    week = F.trunc(utc_date(F.col("event_time")), "week")
+    active = clean.select("user_id", week.alias("week")).where(F.col("week").isNotNull()).distinct()
+    joined = active.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+    counts = joined.groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("active_users"))
+    first = F.when(F.col("week") == F.col("cohort_week"), F.col("active_users"))
+    sized = counts.withColumn("cohort_users", F.max(first).over(Window.partitionBy("cohort_week")))
+    return sized.select("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since"),
+                        "cohort_users", "active_users",
+                        (F.col("active_users") * 100.0 / F.col("cohort_users")).alias("retention"))
+
+
+def products_bought_together(clean: DataFrame) -> DataFrame:
+    """Sessions that buy both products of a pair, and each of the two; a session counts once however much it buys."""
+    bought = purchases(clean).where(F.col("user_session").isNotNull()).select("user_session", "product_id").distinct()
+    one, other = (bought.withColumnRenamed("product_id", name) for name in ("product_a", "product_b"))
+    pairs = one.join(other, "user_session").where("product_a < product_b").groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("sessions"))
+    totals = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    for side in ("a", "b"):
+        pairs = pairs.join(totals.toDF(f"product_{side}", f"sessions_{side}"), f"product_{side}")
+    return pairs.select("product_a", "product_b", "sessions", "sessions_a", "sessions_b")

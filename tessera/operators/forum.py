@@ -385,3 +385,13 @@ def first_posts_on_stream(messages: DataFrame) -> DataFrame:
                    vstr(F.col("v"), "created_utc").alias("created_utc"))
     first = posts.groupBy("id").agg(F.min_by(row, order).alias("_p"))
     return first.select("id", "_p.subreddit", "_p.created_utc")
+
+
+def user_interactions(comments: DataFrame, posts: DataFrame) -> DataFrame:
+    """Who replies to whom: distinct comments per pair of authors; deleted authors and missing parents are left out."""
+    def entries(rows: DataFrame, prefix: str) -> DataFrame:
+        return rows.select(F.concat(F.lit(prefix), "id").alias("parent_id"), F.col("author").alias("replied_to"))
+
+    known = entries(comments, "t1_").unionByName(entries(posts, "t3_")).where("replied_to != '[deleted]'").distinct()
+    replies = comments.where("author != '[deleted]'").select("id", "author", "parent_id")
+    return replies.join(known, "parent_id").groupBy("author", "replied_to").agg(F.count_distinct("id").alias("replies"))

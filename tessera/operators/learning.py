@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from tessera.operators.core import global_rank
+
 SEED = 42
 
 
@@ -32,16 +34,16 @@ def split_train_test(df: DataFrame, keys: Sequence[str], test: float = 0.2, seed
     """Repeatable train/test split keyed on a seeded hash of ``keys``.
 
     Every row is placed by its own hash, so a plain split needs no shuffle.
-    With ``stratify`` each class is cut at its own quantile of the hashes, so it
-    has its share on both sides; a class of one row is only trained on.
+    With ``stratify`` the rows are ranked by class and hash, and the first ones of
+    each class are tested: ``test`` times its size, rounded.
     """
     h = df.withColumn("_h", hash_fraction(keys, seed))
     if stratify is None:
         return h.where(F.col("_h") >= test).drop("_h"), h.where(F.col("_h") < test).drop("_h")
-    cuts = h.groupBy(F.col(stratify).alias("_class")).agg(
-        F.percentile_approx("_h", test, 10_000).alias("_cut"), F.max("_h").alias("_last"))
-    placed = h.join(cuts, F.col(stratify).eqNullSafe(F.col("_class")))
-    tested = (F.col("_h") <= F.col("_cut")) & (F.col("_h") < F.col("_last"))
+    ranked = global_rank(h, [F.col(stratify), F.col("_h"), *[F.col(k) for k in keys]], "_rank")
+    spans = ranked.groupBy(F.col(stratify).alias("_class")).agg(F.min("_rank").alias("_first"), F.count("_rank").alias("_n"))
+    placed = ranked.join(spans, F.col(stratify).eqNullSafe(F.col("_class")))
+    tested = F.col("_rank") - F.col("_first") < F.round(F.col("_n") * test)
     return tuple(placed.where(side).select(*df.columns) for side in (~tested, tested))
 
 

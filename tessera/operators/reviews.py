@@ -7,9 +7,11 @@ The regular expressions are Java patterns evaluated on the JVM.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.quotes import NEGATIVE_WORDS, POSITIVE_WORDS
 from tessera.functions.time import epoch_seconds_utc_text
 from tessera.operators.core import sample_rows, top_k, with_scalar
 from tessera.operators.inference import Scorer, score_polarity
@@ -197,3 +199,13 @@ def review_summary(clean: DataFrame, flagged: DataFrame, scored: DataFrame) -> D
                                            F.stddev_samp(F.col("Score").cast("double")) * F.stddev_samp("polarity")), 3)
                       .alias("score_sentiment_correlation"))
     return with_scalar(with_scalar(base, sus), corr)
+
+
+def mention_polarity(texts: pd.Series) -> pd.Series:
+    """Balance of the positive and negative words of the quote feed's lexicon that occur anywhere in a text."""
+    def balance(text: str | None) -> float:
+        low = (text or "").lower()
+        good, bad = (sum(word in low for word in words) for words in (POSITIVE_WORDS, NEGATIVE_WORDS))
+        return (good - bad) / (good + bad) if good + bad else 0.0
+
+    return texts.map(balance)

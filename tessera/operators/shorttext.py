@@ -12,10 +12,12 @@ from tessera.functions.text import (BATCH_STOP_WORDS, clean_short_text, keyword_
 from tessera.operators.core import value_shares
 
 
-def preprocess(texts: DataFrame, col: str = "text", dialect: str = "batch", stop_words=BATCH_STOP_WORDS) -> DataFrame:
-    """Add ``text_clean`` (cleaned, stop words and short tokens removed) and drop rows left empty."""
+def preprocess(texts: DataFrame, col: str = "text", dialect: str = "batch", stop_words=BATCH_STOP_WORDS,
+               keep_empty: bool = False) -> DataFrame:
+    """Add ``text_clean`` (cleaned, stop words and short tokens removed) and, by default, drop rows left empty."""
     cleaned = remove_stop_words(clean_short_text(F.col(col), dialect), stop_words)
-    return texts.withColumn("text_clean", cleaned).where(F.col("text_clean") != "")
+    prepared = texts.withColumn("text_clean", cleaned)
+    return prepared if keep_empty else prepared.where(F.col("text_clean") != "")
 
 
 def text_stats(texts: DataFrame, col: str = "text") -> DataFrame:

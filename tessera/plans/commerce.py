@@ -350,3 +350,46 @@ q AS (
 SELECT *, CASE WHEN rfm_score >= 10 THEN 'Champions' WHEN rfm_score >= 8 THEN 'Loyal'
                WHEN rfm_score >= 6 THEN 'Potential' WHEN rfm_score >= 4 THEN 'At Risk' ELSE 'Lost' END AS segment
 FROM qs"""
+
+
+def weekday_best_sellers(spark, base, k: int = 10):
+    return C.weekday_best_sellers(load_clean(spark, base), k)
+
+
+WEEKDAY_BEST_SELLERS_SQL = """
+WITH s AS (
+  SELECT dayofweek(event_time) + 1 AS day_of_week, product_id, count(*) AS sales FROM click_events
+  WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND price > 0 AND event_type = 'purchase' AND event_time IS NOT NULL
+  GROUP BY ALL)
+SELECT day_of_week, row_number() OVER (PARTITION BY day_of_week ORDER BY sales DESC, product_id) AS rank, product_id, sales
+FROM s QUALIFY rank <= 10"""
+
+
+def weekly_cohort_retention(spark, base):
+    return C.weekly_retention(load_clean(spark, base))
+
+
+WEEKLY_COHORT_RETENTION_SQL = """
+WITH a AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', event_time) AS DATE) AS week FROM click_events
+  WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND price > 0 AND event_time IS NOT NULL),
+f AS (SELECT user_id, min(week) AS cohort_week FROM a GROUP BY ALL),
+n AS (SELECT cohort_week, count(*) AS cohort_users FROM f GROUP BY ALL)
+SELECT cohort_week, date_diff('day', cohort_week, week) // 7 AS weeks_since, cohort_users, count(*) AS active_users,
+       100.0 * count(*) / cohort_users AS retention
+FROM a JOIN f USING (user_id) JOIN n USING (cohort_week) GROUP BY cohort_week, week, cohort_users"""
+
+
+def products_bought_together(spark, base):
+    return C.products_bought_together(load_clean(spark, base))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (
+  SELECT DISTINCT user_session, product_id FROM click_events
+  WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND price > 0 AND event_type = 'purchase' AND user_session IS NOT NULL),
+t AS (SELECT product_id, count(*) AS n FROM b GROUP BY ALL),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS sessions
+      FROM b x JOIN b y ON x.user_session = y.user_session AND x.product_id < y.product_id GROUP BY ALL)
+SELECT product_a, product_b, sessions, ta.n AS sessions_a, tb.n AS sessions_b
+FROM p JOIN t ta ON ta.product_id = product_a JOIN t tb ON tb.product_id = product_b"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import clean_forum_text as clean_text_expr
 from tessera.operators import forum as Fo
 from tessera.session import scratch_path
+from tessera.sources.files import sql_query
 from tessera.sources.tables import read_table
 
 
@@ -250,3 +251,38 @@ SELECT p.id, p.title, p.subreddit, p.created_utc, p.score, p.num_comments, p.upv
        u.updated_at, u.updated_score, u.updated_upvote_ratio, u.updated_num_comments,
        u.updated_score - coalesce(u.original_score, 0) AS score_growth
 FROM forum_posts p LEFT JOIN u ON p.id = u.id"""
+
+
+def user_interactions(spark, base):
+    return Fo.user_interactions(read_table(spark, base, "forum_comments"), read_table(spark, base, "forum_posts"))
+
+
+USER_INTERACTIONS_SQL = """
+WITH k AS (SELECT 't1_' || id AS parent_id, author AS replied_to FROM forum_comments
+           UNION SELECT 't3_' || id, author FROM forum_posts)
+SELECT author, replied_to, count(DISTINCT id) AS replies FROM forum_comments JOIN k USING (parent_id)
+WHERE author <> '[deleted]' AND replied_to <> '[deleted]' GROUP BY ALL"""
+
+# Posts, comments and active authors per community and UTC day, over the views forum_posts and forum_comments.
+DAILY_ACTIVITY_STATEMENT = """
+WITH entries AS (
+  SELECT subreddit_normalized, created_utc, author, id AS post, CAST(NULL AS STRING) AS comment FROM forum_posts
+  UNION ALL SELECT subreddit_normalized, created_utc, author, NULL, id FROM forum_comments)
+SELECT subreddit_normalized,
+       CAST(convert_timezone(current_timezone(), 'UTC', CAST(try_to_timestamp(created_utc) AS TIMESTAMP_NTZ)) AS DATE) AS day,
+       count(DISTINCT post) AS posts, count(DISTINCT comment) AS comments, count(DISTINCT nullif(author, '[deleted]')) AS authors
+FROM entries GROUP BY 1, 2"""
+
+
+def community_daily_activity(spark, base, statement: str = DAILY_ACTIVITY_STATEMENT):
+    """Answer an analyst's SQL text over the landed posts and comments; by default each community's daily activity."""
+    return sql_query(spark, {name: read_table(spark, base, name) for name in ("forum_posts", "forum_comments")}, statement)
+
+
+COMMUNITY_DAILY_ACTIVITY_SQL = """
+WITH e AS (
+  SELECT subreddit_normalized, created_utc, author, id AS p, NULL AS c FROM forum_posts
+  UNION ALL SELECT subreddit_normalized, created_utc, author, NULL, id FROM forum_comments)
+SELECT subreddit_normalized, CAST(TRY_CAST(created_utc AS TIMESTAMPTZ) AS DATE) AS day, count(DISTINCT p) AS posts,
+       count(DISTINCT c) AS comments, count(DISTINCT CASE WHEN author <> '[deleted]' THEN author END) AS authors
+FROM e GROUP BY ALL"""

@@ -8,10 +8,12 @@ are persisted for the duration of the job.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import (IDF, CountVectorizer, ElementwiseProduct, HashingTF, IndexToString, NGram, Normalizer,
                                 RegexTokenizer, StandardScaler, StopWordsRemover, Tokenizer)
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
@@ -303,11 +305,39 @@ def tweet_classifier_training(spark, base, out: str | None = None):
     return ML.metrics_frame(spark, rows)
 
 
-def predict_text(df: DataFrame, model, text_col: str = "text") -> DataFrame:
-    """Label and per-class probability of new texts with a fitted short-text pipeline."""
-    from pyspark.ml.functions import vector_to_array
-    prepared = S.preprocess(df, text_col) if "text_clean" not in df.columns else df
-    labels = model.stages[-2].labels
-    scored = model.transform(prepared)
-    decoded = IndexToString(inputCol="prediction", outputCol="predicted_sentiment", labels=labels).transform(scored)
-    return decoded.withColumn("probabilities", vector_to_array("probability"))
+def predict_text(texts: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add the predicted label of every text and its probability per class, by label.
+
+    ``model`` reads ``text_clean`` and ends with the decoder of its labels.
+    """
+    scored = model.transform(S.preprocess(texts, keep_empty=True)).withColumn("_p", vector_to_array("probability"))
+    classes = sorted((label, i) for i, label in enumerate(model.stages[-1].getLabels()))
+    return scored.select(*texts.columns, "predicted", F.array(*[
+        F.struct(F.lit(label).alias("label"), F.get("_p", F.lit(i)).alias("probability")) for label, i in classes
+    ]).alias("probabilities"))
+
+
+def label_short_texts(spark, base, out: str | None = None):
+    """Train on the labelled short texts, save the model, and label every text with the reloaded one."""
+    data = _labelled_clean(spark, base)
+    indexer = ML.index_labels("sentiment").fit(data)
+    fitted = ML.fit_pipeline(hashed_tfidf_stages() + [LogisticRegression(maxIter=100)], indexer.transform(data))
+    decoder = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
+    path = ML.save_model(PipelineModel(stages=[*fitted.stages, decoder]), out or scratch_path(spark, "label-model"))
+    return predict_text(read_table(spark, base, "tweets"), ML.load_model(path)).drop("text")
+
+
+def tweet_train_test_split(spark, base, test: float = 0.2, seed: int = ML.SEED, out: str | None = None):
+    """Cleaned labelled texts, written as a training and a test set that keep every label's share."""
+    out = out or scratch_path(spark, "tweet-split")
+    data = _labelled_clean(spark, base).select("id", "text_clean", "sentiment")
+    for part, rows in zip(("train", "test"), ML.split_train_test(data, ["id", "text_clean"], test, seed, "sentiment")):
+        rows.write.mode("overwrite").parquet(f"{out}/part={part}")
+    return spark.read.parquet(out)
+
+
+def product_audiences(spark, base, k: int = 10):
+    """The k users most likely to be interested in each product, learned from all interactions."""
+    ratings = C.event_ratings(C.clean_events(read_table(spark, base, "click_events")))
+    return recommend_items(_als(True).fit(ratings), k).select(
+        "product_id", "rank", "user_id", F.col("predicted_rating").cast("double").alias("score"))

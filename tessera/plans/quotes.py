@@ -44,3 +44,8 @@ def quote_feed_csv_export(spark, base, out: str | None = None):
 
 def quote_sentiment_timeseries(spark, base):
     return Q.sentiment_timeseries(Q.enrich_quotes(_quotes(spark, base)))
+
+
+def quote_feed_keyword_summary(spark, base, keyword: str = "Su"):
+    """Count, top authors and sentiment shares of all quotes with ``keyword`` in their text or author."""
+    return Q.feed_summary(Q.enrich_quotes(_quotes(spark, base)), keyword)

@@ -13,6 +13,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from tessera.functions.scorers import word_list_polarity
 from tessera.operators import reviews as R
 from tessera.operators.inference import Scorer
+from tessera.operators.quotes import NEGATIVE_WORDS, POSITIVE_WORDS
 from tessera.session import scratch_path
 from tessera.sources.files import export_csv, export_json, read_csv_permissive
 from tessera.sources.tables import read_table
@@ -214,3 +215,18 @@ UNION ALL SELECT 'mean', avg(Score) FROM food_reviews
 UNION ALL SELECT 'stddev', stddev_samp(Score) FROM food_reviews
 UNION ALL SELECT 'min', CAST(min(Score) AS DOUBLE) FROM food_reviews
 UNION ALL SELECT 'max', CAST(max(Score) AS DOUBLE) FROM food_reviews"""
+
+
+def review_polarity_whole_text(spark, base, scorer: Scorer = R.mention_polarity):
+    """Polarity of every clean review over its whole text (0 for short or failing texts)."""
+    return R.polarity(load_clean(spark, base), scorer, max_chars=None).select("Id", "Score", "polarity")
+
+
+def _mentions(words: list[str]) -> str:
+    return " + ".join(f"CAST(contains(lower(Text), '{word}') AS INT)" for word in words)
+
+
+REVIEW_POLARITY_WHOLE_TEXT_SQL = f"""WITH {CLEAN_REVIEWS_CTE},
+m AS (SELECT *, {_mentions(POSITIVE_WORDS)} AS good, {_mentions(NEGATIVE_WORDS)} AS bad FROM clean)
+SELECT Id, Score, CASE WHEN length(regexp_replace(Text, '^\\s+|\\s+$', '', 'g')) < 15 OR good + bad = 0 THEN 0.0
+                       ELSE (good - bad) / (good + bad) END AS polarity FROM m"""

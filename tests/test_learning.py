@@ -8,8 +8,10 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
+from tessera.operators import commerce as C
 from tessera.operators import learning as ML
 from tessera.plans import learning
+from tessera.sources.tables import read_table
 from tessera.streaming import jobs
 
 
@@ -72,3 +74,30 @@ def test_user_segments_sizes_add_up(spark, sf001, k):
     users = spark.read.parquet(f"{sf001}/click_events.parquet").where(
         "user_id IS NOT NULL AND product_id IS NOT NULL AND price > 0").select("user_id").distinct().count()
     assert profile.agg(F.sum("size")).first()[0] == users
+
+
+def test_every_short_text_gets_a_label(spark, sf001):
+    rows = learning.label_short_texts(spark, sf001).collect()
+    assert len(rows) == spark.read.parquet(f"{sf001}/tweets.parquet").count()
+    for r in rows:
+        shares = {p["label"]: p["probability"] for p in r["probabilities"]}
+        assert list(shares) == sorted(shares) and abs(sum(shares.values()) - 1) < 1e-6
+        assert shares[r["predicted"]] == max(shares.values())
+
+
+def test_split_sets_keep_label_shares(spark, sf001):
+    parts = learning.tweet_train_test_split(spark, sf001)
+    assert parts.columns == ["id", "text_clean", "sentiment", "part"]
+    shares = parts.groupBy("sentiment").agg(F.count("part").alias("n"), F.count_if(F.col("part") == "test").alias("t"))
+    assert all(abs(r["t"] - 0.2 * r["n"]) < 1 for r in shares.collect())
+    again = learning.tweet_train_test_split(spark, sf001)
+    assert parts.exceptAll(again).count() == 0 and again.count() == parts.count()
+
+
+def test_product_audiences_know_their_products(spark, sf0001):
+    listed = learning.product_audiences(spark, sf0001)
+    known = C.event_ratings(C.clean_events(read_table(spark, sf0001, "click_events")))
+    hits = listed.join(known, ["product_id", "user_id"]).count() / listed.count()
+    users, products = known.select("user_id").distinct().count(), known.select("product_id").distinct().count()
+    assert listed.select("product_id").distinct().count() == products
+    assert hits > known.count() / (users * products)
