@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.time import utc_date
+from tessera.operators.core import materialize
 from tessera.functions.text import clean_forum_text
 from tessera.functions.time import iso_utc
 from tessera.operators.core import bucketize
@@ -395,3 +397,48 @@ def user_interactions(comments: DataFrame, posts: DataFrame) -> DataFrame:
     known = entries(comments, "t1_").unionByName(entries(posts, "t3_")).where("replied_to != '[deleted]'").distinct()
     replies = comments.where("author != '[deleted]'").select("id", "author", "parent_id")
     return replies.join(known, "parent_id").groupBy("author", "replied_to").agg(F.count_distinct("id").alias("replies"))
+
+
+def comment_threads(comments: DataFrame) -> DataFrame:
+    """Size, longest reply chain and authors of every discussion thread.
+
+    Each comment points to its parent; every round a pointer takes over the one of
+    the comment it points to, so chains halve until all point to the start of their
+    thread. What no longer changes then leads into a circle and is left out.
+    """
+    rows = comments.where("id is not null").groupBy("id").agg(
+        F.min(F.struct("ingested_at", "parent_id", "post_id", "author")).alias("c")).select("id", "c.*")
+    parents = rows.select(F.concat(F.lit("t1_"), "id").alias("parent_id"), F.col("id").alias("parent"))
+    first = F.col("parent").isNull()
+    state = materialize(rows.join(parents, "parent_id", "left").select(
+        "id", "post_id", "author", F.coalesce("parent", "id").alias("up"),
+        F.when(first, 0).otherwise(1).cast("long").alias("level"), first.alias("arrived")), "threads")
+    before, under_way = None, state.where("not arrived").count()
+    while under_way != before:
+        above = state.select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("level").alias("more"),
+                             F.col("arrived").alias("there"))
+        state = materialize(state.join(above, "up").select(
+            "id", "post_id", "author", F.col("next").alias("up"), (F.col("level") + F.col("more")).alias("level"),
+            F.col("there").alias("arrived")), "threads")
+        before, under_way = under_way, state.where("not arrived").count()
+    return state.where("arrived").groupBy(F.col("up").alias("root_id")).agg(
+        F.max(F.when(F.col("level") == 0, F.col("post_id"))).alias("post_id"), F.count(F.lit(1)).alias("comments"),
+        F.max("level").cast("int").alias("max_level"),
+        F.count_distinct(F.when(F.col("author") != "[deleted]", F.col("author"))).alias("authors"))
+
+
+def keyword_trends(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """Posts and comments of each UTC day that hold a word, and their share of the day's documents."""
+    def words(text: str) -> F.Column:
+        kept = F.when(~F.col(text).isin("[deleted]", "[removed]"), clean_forum_text(F.col(text)))
+        return F.regexp_extract_all(F.lower(F.coalesce(kept, F.lit(""))), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))
+
+    day = utc_date(F.try_to_timestamp(F.col("created_utc"))).alias("day")
+    docs = posts.select(F.lit("post").alias("kind"), "id", day, F.concat(words("title"), words("selftext")).alias("words")) \
+        .unionByName(comments.select(F.lit("comment").alias("kind"), "id", day, words("body").alias("words")))
+    totals = docs.select("kind", "id", "day").distinct().groupBy(F.col("day").alias("_day")).agg(
+        F.count(F.lit(1)).alias("documents"))
+    held = docs.select("kind", "id", "day", F.explode(F.array_distinct("words")).alias("word")).distinct()
+    mentions = held.groupBy("day", "word").agg(F.count(F.lit(1)).alias("mentions"))
+    return mentions.join(totals, F.col("day").eqNullSafe(F.col("_day"))).select(
+        "day", "word", "mentions", (F.col("mentions") / F.col("documents")).alias("share"))

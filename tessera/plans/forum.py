@@ -286,3 +286,25 @@ WITH e AS (
 SELECT subreddit_normalized, CAST(TRY_CAST(created_utc AS TIMESTAMPTZ) AS DATE) AS day, count(DISTINCT p) AS posts,
        count(DISTINCT c) AS comments, count(DISTINCT CASE WHEN author <> '[deleted]' THEN author END) AS authors
 FROM e GROUP BY ALL"""
+
+
+def keyword_trends(spark, base):
+    return Fo.keyword_trends(read_table(spark, base, "forum_posts"), read_table(spark, base, "forum_comments"))
+
+
+def comment_threads(spark, base):
+    return Fo.comment_threads(read_table(spark, base, "forum_comments"))
+
+
+COMMENT_THREADS_SQL = """
+WITH RECURSIVE one AS (
+  SELECT id, parent_id, post_id, author FROM forum_comments WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingested_at NULLS FIRST, parent_id NULLS FIRST,
+                             post_id NULLS FIRST, author NULLS FIRST) = 1),
+t AS (
+  SELECT id AS root_id, post_id, id, author, 0 AS level FROM one
+  WHERE parent_id IS NULL OR parent_id NOT IN (SELECT 't1_' || id FROM one)
+  UNION ALL SELECT t.root_id, t.post_id, o.id, o.author, t.level + 1 FROM t JOIN one o ON o.parent_id = 't1_' || t.id)
+SELECT root_id, post_id, count(*) AS comments, max(level) AS max_level,
+       count(DISTINCT CASE WHEN author <> '[deleted]' THEN author END) AS authors
+FROM t GROUP BY root_id, post_id"""

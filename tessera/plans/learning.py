@@ -26,6 +26,7 @@ from tessera.operators import commerce as C
 from tessera.operators import learning as ML
 from tessera.operators import regional as G
 from tessera.operators import shorttext as S
+from tessera.operators.core import materialize
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
@@ -341,3 +342,20 @@ def product_audiences(spark, base, k: int = 10):
     ratings = C.event_ratings(C.clean_events(read_table(spark, base, "click_events")))
     return recommend_items(_als(True).fit(ratings), k).select(
         "product_id", "rank", "user_id", F.col("predicted_rating").cast("double").alias("score"))
+
+
+def recommender_tuning(spark, base, ranks=(5, 10, 20), regularizations=(0.01, 0.1, 1.0), out: str | None = None):
+    """Hold-out errors of the recommender for every rank and regularization, on one split; the best model is saved."""
+    ratings = C.event_ratings(C.clean_events(read_table(spark, base, "click_events")))
+    train, test = ML.split_train_test(materialize(ratings, "ratings"), ["user_id", "product_id"])
+    tried = []
+    for rank in ranks:
+        for reg in regularizations:
+            model = _als(False).setRank(rank).setRegParam(reg).fit(train)
+            m = ML.regression_metrics(model.transform(test), label="rating").first()
+            tried.append(((m["rmse"], rank, reg), m, model))
+    best = min(tried, key=lambda t: t[0])
+    ML.save_model(best[2], out or scratch_path(spark, "recommender"))
+    return spark.createDataFrame(
+        [(rank, reg, m["rmse"], m["mae"], m["r2"], m["rows"], model is best[2]) for (_, rank, reg), m, model in tried],
+        "rank int, reg double, rmse double, mae double, r2 double, test_ratings bigint, is_best boolean")

@@ -7,7 +7,10 @@ the tables.
 from __future__ import annotations
 
 
+from pyspark.sql import functions as F
+
 from tessera.operators import regional as G
+from tessera.sources.files import read_text_lines, split_fields
 from tessera.sources.tables import read_table
 
 
@@ -229,3 +232,29 @@ COUNTRY_RATE_NULL_PROFILE_SQL = " UNION ALL ".join(
 RATE_2021_STATS_SQL = f"""WITH {ENRICHED_CTE}
 SELECT count(rate_2021) AS count, min(rate_2021) AS min, max(rate_2021) AS max, sum(rate_2021) AS sum,
        avg(rate_2021) AS mean, stddev_pop(rate_2021) AS stddev FROM e"""
+
+
+# Fields of a register line, in order.
+REGISTER_FIELDS = ["geo_point", "district", "genus", "species", "family", "planting_year", "height", "circumference",
+                   "address", "common_name", "object_id"]
+
+
+def tree_register_intake(spark, src: str, dst: str):
+    """Read the register's semicolon-separated text files into a typed table at ``dst``, replacing an earlier one.
+
+    Header lines are dropped. Years and heights that are missing or not numbers
+    are 0.0, a missing genus is ``Autres``, other missing fields are NULL.
+    """
+    lines = read_text_lines(spark, src).where(F.col("value") != ";".join(REGISTER_FIELDS))
+    filled = F.nullif(F.regexp_replace("value", ";+$", ""), F.lit(""))
+    fields = lines.select(*split_fields(filled, ";", [(i, name, "string") for i, name in enumerate(REGISTER_FIELDS)]))
+
+    def number(name: str) -> F.Column:
+        text = F.trim(name)
+        plain = text.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$")
+        return F.coalesce(F.when(plain, text.try_cast("double")), F.lit(0.0))
+
+    typed = fields.withColumns({"planting_year": number("planting_year"), "height": number("height"),
+                                "genus": F.coalesce("genus", F.lit("Autres"))})
+    typed.write.mode("overwrite").parquet(dst)
+    return spark.read.parquet(dst)

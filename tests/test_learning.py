@@ -101,3 +101,9 @@ def test_product_audiences_know_their_products(spark, sf0001):
     users, products = known.select("user_id").distinct().count(), known.select("product_id").distinct().count()
     assert listed.select("product_id").distinct().count() == products
     assert hits > known.count() / (users * products)
+
+
+def test_recommender_tuning_picks_the_smallest_error(spark, sf0001, tmp_path):
+    rows = learning.recommender_tuning(spark, sf0001, (2, 4), (0.1, 1.0), str(tmp_path / "best")).collect()
+    assert [r["rmse"] for r in rows if r["is_best"]] == [min(r["rmse"] for r in rows)] and len(rows) == 4
+    assert len({r["test_ratings"] for r in rows}) == 1 and all(r["rmse"] >= r["mae"] >= 0 for r in rows)
