@@ -1,7 +1,7 @@
 """Batch jobs over stored quote-site pages (``quote_pages``).
 
 The streaming forms (archive and live buffer) are in
-:mod:`tessera.streaming.quote_feed`; the batch results here are what those
+:mod:`tessera.streaming.jobs`; the batch results here are what those
 streams must converge to.
 """
 
