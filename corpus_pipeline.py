@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokens of every document, with digests of the ids and of the text decoded from them."""
-    return tokens.token_digests(docs)
+    """Token ids of every document with its language and source, and digests of the ids and of the text decoded from them."""
+    return tokens.tokenized_corpus(docs)
 
 
 STAGES = [

@@ -30,6 +30,7 @@ from tessera.sources.tables import read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_CHARS = 16_384
+DIGESTS = ("n_tokens", "ids_sha256", "decoded_sha256")
 
 
 class TreeTokenizer:
@@ -125,16 +126,24 @@ def default_rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def tokenized_corpus(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
+    """The tokens of every row of ``docs`` with its id, language and source, and their count and digests."""
+    return _with_digests(docs.select("doc_id", "lang", "source", "text"), rank_file).select(
+        "doc_id", "lang", "source", "token_ids", *DIGESTS)
+
+
 def token_digests(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     """Token count and digests of the tokens and of the decoded bytes, one row per row of ``docs``."""
+    return _with_digests(docs.select("doc_id", "text"), rank_file).select("doc_id", *DIGESTS)
+
+
+def _with_digests(docs: DataFrame, rank_file: str | None) -> DataFrame:
     path = rank_file or default_rank_file()
-    coded = decode_tokens(encode_texts(docs.select("doc_id", "text"), path), path)
-    return coded.select(
-        "doc_id",
-        token_count(F.col("token_ids")).alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return decode_tokens(encode_texts(docs, path), path).withColumns({
+        "n_tokens": token_count(F.col("token_ids")),
+        "ids_sha256": F.sha2("token_ids", 256),
+        "decoded_sha256": F.sha2("decoded", 256),
+    })
 
 
 def tokenize_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -144,3 +144,11 @@ def test_pipeline_stages_pass_documents_on(spark, sf0001):
         docs = corpus_pipeline.materialize(stage(spark, docs, sf0001), "stage")
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", "rate", "node"] and docs.count() > 50
     assert corpus_pipeline.STAGES[-1][1](spark, docs, sf0001).count() == docs.count()
+
+
+def test_pipeline_ends_with_the_tokens_of_every_document(spark, sf0001):
+    docs = spark.createDataFrame([(1, "some words", "en", "web", 10), (None, None, None, "b", None)], SCHEMA)
+    coded = corpus_pipeline.STAGES[-1][1](spark, docs, sf0001)
+    got = {r["doc_id"]: r for r in tokens.decode_tokens(coded, tokens.default_rank_file()).collect()}
+    assert bytes(got[1]["decoded"]) == b"some words" and len(got[1]["token_ids"]) == 4 * got[1]["n_tokens"] > 0
+    assert (got[1]["lang"], got[1]["source"], got[None]["source"], bytes(got[None]["token_ids"])) == ("en", "web", "b", b"")
