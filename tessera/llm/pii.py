@@ -29,16 +29,31 @@ MALE = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Г-н", "господин")
 FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Г-жа", "госпожа")
 TITLE = "(?:" + "|".join(sorted(MALE + FEMALE, key=len, reverse=True)) + r")\.?"
 
+# What stands before a secret: a keyword, maybe the quote that closes it, and a colon or equals sign.
+KEYWORD = r"""(?i:password|passwd|token|secret|api_key|apikey)["']?\s?[=:]\s?"""
+
+# Length of an account number with its country code -> countries that write it so.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FO|GL|NL", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS", 23: "AE|GI|IL|IQ|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU",
+    31: "MT|SC", 32: "LC", 33: "RU",
+}
+ACCOUNTS = "|".join(rf"(?:{countries})\d{{2}}(?: ?[A-Z\d]){{{length - 4}}}" for length, countries in ACCOUNT_LENGTHS.items())
+
 # Entity type -> pattern, tried in this order.
 PATTERNS = {
     "email": r"[\p{L}\d._%+-]+@[\p{L}\d-]+(?:\.[\p{L}\d-]+)*\.\p{L}{2,}",
-    "secret": r"""(?<=(?i:password|passwd|token|secret|api_key|apikey)\s?[=:]\s?["']?)[\w+/-]{8,}"""
+    # A quoted value is taken whole, any other up to white space and without the punctuation that ends a clause.
+    "secret": rf"""(?<=[=:"']|[=:]\s)(?:(?<={KEYWORD}")(?:[^"\\\n]|\\.)++(?=")|(?<={KEYWORD}')(?:[^'\\\n]|\\.)++(?=')"""
+              rf"""|(?<={KEYWORD}["']?)[^\s"']\S{{6,}}[^\s"',.;)\]}}>])"""
               r"|(?<!\w)AKIA[A-Z\d]{16}(?!\w)|(?<!\w)(?=[a-f]*\d)[\da-f]{32,}(?!\w)",
-    "account": r"(?<!\w)[A-Z]{2}\d{2}(?: ?\d{4}){3,7}(?: ?\d{1,3})?(?!\w)",
-    "card": r"(?<![\w.])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\w)",
+    "account": rf"(?<!\w)(?=[A-Z]{{2}}\d{{2}})(?:{ACCOUNTS}|[A-Z]{{2}}\d{{2}}(?: ?\d{{4}}){{3,7}}(?: ?\d{{1,3}})?)(?!\w)",
+    "card": r"(?<![\w.])(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}|3[47]\d{2}(?:\d{11}|[ -]\d{6}[ -]\d{5}))(?!\w)",
     "ip": rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?![\w]|\.\d)",
+    # Ten digits in a row that begin with 1 are times in seconds, not phone numbers.
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
-             r"|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\w)",
+             r"|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\w)|(?<![\w+./-])[02-9]\d{9}(?!\w|[.-]\d)",
     "tax": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "name": rf"(?<!\p{{L}}){TITLE} \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
 }
@@ -101,14 +116,17 @@ def _drawn(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
     more = F.when(attempt > 0, attempt.cast("string")).otherwise("")  # widens types whose layout may be short
     email = F.concat(redrawn(F.substring_index(identity, "@", 1), 26), more, F.lit("@mail"), (number(31) % 10).cast("string"),
                      F.lit(".example."), pick(("com", "org", "net"), 30))
-    card = F.concat(F.left(identity, F.lit(1)), redrawn(F.substring(identity, 2, 14), 26))
+    issuer = F.when(F.length(identity) == 15, 2).otherwise(1)
+    card = F.concat(F.left(identity, issuer), redrawn(F.substring(identity, issuer + 1, F.length(identity) - issuer - 1), 26))
     check = F.when(luhn_total(identity) % 10 == 0, (10 - luhn_total(F.concat(card, F.lit("0"))) % 10) % 10).otherwise(
         number(15) % 10)
     account = F.concat(F.left(identity, F.lit(2)), redrawn(F.substring(identity, 3, 40), 26))
     address = F.concat_ws(".", *[(number(i) % 254 + 1).cast("string") for i in range(4)])
-    secret = F.when(identity.rlike(r"^[\da-f]+$"), redrawn(identity, 6)).when(
+    plain = F.regexp_replace(identity, r"\\.", "x")  # an escaped character is drawn anew as a letter
+    plain = F.when(plain.rlike(r"[\p{L}\d]"), plain).otherwise(F.regexp_replace(plain, ".", "x"))
+    secret = F.concat(F.when(identity.rlike(r"^[\da-f]+$"), redrawn(identity, 6)).when(
         identity.startswith("AKIA"), F.concat(F.lit("AKIA"), redrawn(F.substring(identity, 5, 99), 26))
-    ).otherwise(redrawn(identity, 26))
+    ).otherwise(redrawn(plain, 26)), more)
 
     def name(script: str) -> Column:
         stem = F.concat(pick(STEMS[script], 0), F.lower(pick(STEMS[script], 1)),
