@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.grouping import connected_components, forest, in_block_pairs, whole_groups
+from tessera.llm.grouping import connected_components, forest, in_block_pairs, unused_name, whole_groups
 from tessera.operators.core import materialize
 from tessera.sources.tables import read_table
 
@@ -85,20 +85,30 @@ def signature(grams: np.ndarray, hashes: int, chunk: int = 65_536) -> np.ndarray
     return lowest.astype("<u4")
 
 
-def _signed(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Per row of ``docs``: doc_id, a 128-bit hash of its n-gram set (NULL without words) and the signature."""
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` as a stored table with a number for every row, and the name of that column."""
+    number = unused_name(docs, "row_number")
+    return materialize(docs.withColumn(number, F.monotonically_increasing_id()), "numbered"), number
+
+
+def _signed(rows: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Per row: its number and id, a 128-bit hash of its n-gram set (NULL without words) and the signature.
+
+    A missing id is 0 and ``unnamed``, as pandas would turn a column with NULLs into floats.
+    """
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingles(t or "", settings.words) for t in batch["text"]]
             yield pd.DataFrame({
-                "doc_id": batch["doc_id"],
+                "row": batch["row"], "unnamed": batch["unnamed"], "doc_id": batch["doc_id"],
                 "gram_set": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
                 "signature": [signature(s, settings.hashes).tobytes() if len(s) else None for s in sets],
             })
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        sign, "doc_id long, gram_set binary, signature binary")
+    doc_id = F.col("doc_id").cast("long")
+    return rows.select("row", doc_id.isNull().alias("unnamed"), F.coalesce(doc_id, F.lit(0)).alias("doc_id"), "text").mapInPandas(
+        sign, "row long, unnamed boolean, doc_id long, gram_set binary, signature binary")
 
 
 def _linked(rows: pd.DataFrame, left: np.ndarray, right: np.ndarray) -> pd.DataFrame:
@@ -154,65 +164,76 @@ def similar_pairs(sets: list[np.ndarray], own: np.ndarray, across: bool, similar
     return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, int), np.zeros(0, int))
 
 
-def _verified(docs: DataFrame, nodes: DataFrame, groups: DataFrame, settings: JoinSettings) -> DataFrame:
+def _verified(rows: DataFrame, nodes: DataFrame, groups: DataFrame, settings: JoinSettings) -> DataFrame:
     """Exact comparison inside each group: per member and task, its linked documents and a link (a, b) into its part."""
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
     wanted = materialize(groups.join(sizes, "component").join(nodes.drop("signature"), "node"), "candidates")
     # A merge join at every size: the candidates grow with the corpus, so a broadcast would only suit small ones.
-    texts = docs.select(F.col("doc_id").cast("long").alias("first_id"), "text").join(wanted.hint("merge"), "first_id")
+    texts = rows.select(F.col("row").alias("first_row"), "text").join(
+        wanted.withColumn("first_row", F.col("first.row")).hint("merge"), "first_row")
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch, number in whole_groups(batches, ["component", "low", "high"]):
-            for _, rows in batch.groupby(number):
-                sets = [shingles(t or "", settings.words) for t in rows["text"]]
-                right = [xxhash.xxh3_128_digest(s.tobytes()) == g for s, g in zip(sets, rows["gram_set"])]
-                right &= ~rows["node"].duplicated().to_numpy()  # an id may stand on several rows
-                rows, sets = rows[right].reset_index(drop=True), [s for s, r in zip(sets, right) if r]
-                if len(sets) < 2:
-                    continue
-                across = rows["low"].iloc[0] != rows["high"].iloc[0]
-                left, other = similar_pairs(sets, rows["own"].to_numpy(), across, settings.similarity)
-                copies = rows["copies"].to_numpy().astype("float64")
-                links = (np.bincount(left, copies[other], len(rows)) + np.bincount(other, copies[left], len(rows)))
-                node = rows["node"].to_numpy()
-                yield pd.DataFrame({"a": node, "b": node[forest(len(rows), left, other)], "links": links.astype("int64")})
+            for _, members in batch.groupby(number):
+                sets = [shingles(t or "", settings.words) for t in members["text"]]
+                across = members["low"].iloc[0] != members["high"].iloc[0]
+                left, other = similar_pairs(sets, members["own"].to_numpy(), across, settings.similarity)
+                copies, n = members["copies"].to_numpy().astype("float64"), len(members)
+                links = np.bincount(left, copies[other], n) + np.bincount(other, copies[left], n)
+                node = members["node"].to_numpy()
+                yield pd.DataFrame({"a": node, "b": node[forest(n, left, other)], "links": links.astype("int64")})
 
     return (in_block_pairs(texts, "component", "members", "node", BLOCK)
             .repartition("component", "low", "high").sortWithinPartitions("component", "low", "high", "node")
-            .select("component", "low", "high", "own", "node", "gram_set", "copies", "text")
+            .select("component", "low", "high", "own", "node", "copies", "text")
             .mapInPandas(verify, "a long, b long, links long"))
 
 
-def near_duplicate_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """One row per row of ``docs``: doc_id, class_id and n_links.
+def _classes(rows: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Per row of a stored table (row, doc_id, text): row, doc_id, n_links and ``first``, the first row of its class.
 
-    A class is a connected component of similar documents, named by its smallest
-    doc_id; ``n_links`` counts the other documents that are similar to this one,
-    copies included. A text without words is similar to none and its own class.
-    Rows without a doc_id are only matched to texts with the same n-grams, and
-    rows that share a doc_id should share their text.
+    Rows are ordered by id, those without one last. ``first`` is NULL for a text without words.
     """
-    signed = materialize(_signed(docs, settings), "signatures")
+    signed = materialize(_signed(rows, settings), "signatures")
     nodes = materialize(signed.where("gram_set is not null").groupBy("gram_set").agg(
-        F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("signature").alias("signature"),
+        F.min(F.struct("unnamed", "doc_id", "row")).alias("first"), F.count(F.lit(1)).alias("copies"),
+        F.first("signature").alias("signature"),
     ).withColumn("node", F.monotonically_increasing_id()), "nodes")
     groups = connected_components(_possible_links(nodes, settings))
-    verified = materialize(_verified(docs, nodes, groups, settings), "verified")
+    verified = materialize(_verified(rows, nodes, groups, settings), "verified")
     classes = connected_components(verified.select("a", "b"))
     links = verified.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     placed = (nodes.drop("signature").join(classes, "node", "left").join(links, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
-    names = placed.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    told = placed.join(names, "component").select(
-        "gram_set", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return signed.select("doc_id", "gram_set").join(told, "gram_set", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    names = placed.groupBy("component").agg(F.min("first").alias("first"))
+    told = placed.drop("first").join(names, "component").select(
+        "gram_set", "first", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    return signed.select("row", "unnamed", "doc_id", "gram_set").join(told, "gram_set", "left").select(
+        "row", F.when(~F.col("unnamed"), F.col("doc_id")).alias("doc_id"), "first",
+        F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
+def near_duplicate_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """One row per row of ``docs``: doc_id, class_id and n_links.
+
+    A class is a connected component of similar documents, named by its smallest
+    doc_id; ``n_links`` counts the other documents that are similar to this one,
+    copies included. A text without words is similar to none and its own class.
+    Rows without a doc_id are compared like all others; a class of only such rows
+    has no name.
+    """
+    rows, number = _numbered(docs.select("doc_id", "text"))
+    named = F.when(~F.col("first.unnamed"), F.col("first.doc_id"))
+    return _classes(rows.withColumnRenamed(number, "row"), settings).select(
+        "doc_id", F.coalesce(named, "doc_id").alias("class_id"), "n_links")
 
 
 def keep_one_per_class(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """``docs`` without near duplicates: of each class the document with the smallest id stays, once."""
-    others = near_duplicate_classes(docs, settings).where("class_id != doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    rows, number = _numbered(docs)
+    classes = _classes(rows.select(F.col(number).alias("row"), "doc_id", "text"), settings)
+    others = classes.where("row != first.row").select(F.col("row").alias(number))
+    return rows.join(others, number, "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -45,6 +45,17 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     assert {r["doc_id"] for r in neardup.keep_one_per_class(docs.union(docs)).collect()} == set(label.tolist())
 
 
+def test_near_duplicates_without_ids_are_found(spark):
+    text = [" ".join(f"{name}{i}" for i in range(100)) for name in "abc"]
+    large = 2**60 + 1
+    docs = spark.createDataFrame([(None, text[0]), (None, text[0] + " end"), (None, text[1]), (large, text[1] + " end"),
+                                  (None, text[2]), (5, " ")], "doc_id long, text string").coalesce(1)
+    got = Counter(tuple(r) for r in neardup.near_duplicate_classes(docs).collect())
+    assert got == Counter({(None, None, 1): 2, (None, large, 1): 1, (large, large, 1): 1, (None, None, 0): 1, (5, 5, 0): 1})
+    kept = [tuple(r) for r in neardup.keep_one_per_class(docs).collect()]
+    assert len(kept) == 4 and {(large, text[1] + " end"), (None, text[2]), (5, " ")} < set(kept)
+
+
 def test_suffix_arrays_equal_sorted_suffixes():
     rng = np.random.default_rng(1)
     for _ in range(400):
