@@ -18,12 +18,14 @@ from __future__ import annotations
 import os
 import re
 import struct
-import zlib
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -35,45 +37,76 @@ from tessera.operators.core import materialize
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
-WORDS_KEPT = 400_000  # words whose ids a worker remembers
+WORDS_KEPT = 600_000  # words whose ids a worker remembers
+LINES = 100
+SPACE_AFTER_SPACE = re.compile(r"\s ")
+WHITE_SPACE = re.compile(r"\s|^$")
+TEXT_BYTES = 1 << 22
 WRITE_BYTES = 1 << 24
 CHECKSUM_ROW = 256
 INDEX = "key long, shard int, file string, offset long, length long, id_bytes int"
 
 
 class WordTokenizer:
-    """Encodes with a ``tokenizers`` file, each distinct word once.
+    """Encodes with a byte-level ``tokenizers`` file, frequent words once.
 
-    A space after a character that is not white space always starts a new piece of a
-    byte-level tokenizer, so what lies between two such places is encoded on its own.
+    A space after a character that is not white space always starts a new piece, so
+    the words between such spaces can be encoded one by one. Ids are remembered for the
+    first words met, up to a limit, which holds nearly all words that return often.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
         self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self._forget()
-
-    def _forget(self) -> None:
-        self.numbers: dict[str, int] = {}
-        self.ids, self.starts = np.zeros(0, dtype="<u4"), np.zeros(1, dtype="int64")
+        self.line_end = self._ids(["\n"])[0][0]
+        self.numbers: dict[str | tuple[str], int] = defaultdict()
+        self.numbers.default_factory = self.numbers.__len__
+        self.ids = np.zeros(0, dtype="<u4")
+        self.spans = np.zeros((2, 0), dtype="int64")  # of each word: where its ids start, and how many they are
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """Token ids of every text."""
-        if len(self.numbers) > WORDS_KEPT:
-            self._forget()
-        split = [re.split(r"(?<=\S)(?= )", text) for text in texts]
-        new = list({word for words in split for word in words if word not in self.numbers})
-        coded = [word.ids for word in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
-        self.ids = np.concatenate([self.ids, *[np.array(ids, dtype="<u4") for ids in coded]])
-        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum([len(ids) for ids in coded], dtype="int64"))
-        return [self._joined(np.fromiter(map(self.numbers.__getitem__, words), "int64", len(words))) for words in split]
-
-    def _joined(self, words: np.ndarray) -> np.ndarray:
-        starts, lengths = self.starts[words], self.starts[words + 1] - self.starts[words]
-        before = np.cumsum(lengths) - lengths
-        return self.ids[np.repeat(starts - before, lengths) + np.arange(lengths.sum())]
+        known = len(self.numbers)
+        places = []
+        for text in texts:
+            words = re.split(r"(?<=\S) ", text) if SPACE_AFTER_SPACE.search(text) else text.split(" ")
+            words[0] = (words[0],)  # no space stands before it
+            places.append(np.fromiter(map(self.numbers.__getitem__, words), "int64", len(words)))
+        new = list(islice(self.numbers, known, None))
+        more, spans = self._encode_words(new)
+        ids = np.concatenate([self.ids, more])
+        starts, lengths = spans = np.concatenate([self.spans, spans + [[len(self.ids)], [0]]], axis=1)
+        if len(self.numbers) <= WORDS_KEPT:
+            self.ids, self.spans = ids, spans
+        else:
+            for word in new:
+                del self.numbers[word]
+        return [ids[_ranges(starts[words], lengths[words])] for words in places]
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [coded.ids for coded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str | tuple[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words and their spans. Plain words are encoded as lines of a text, which is quicker."""
+        plain = np.array([isinstance(w, str) and not WHITE_SPACE.search(w) for w in words], dtype=bool)
+        lines = [f" {w}\n" for w, is_plain in zip(words, plain) if is_plain]
+        others = self._ids([w[0] if isinstance(w, tuple) else f" {w}" for w, is_plain in zip(words, plain) if not is_plain])
+        coded = self._ids(["".join(lines[i:i + LINES]) for i in range(0, len(lines), LINES)])
+        ids = np.fromiter(chain.from_iterable([*coded, *others]), "<u4")
+        ends = np.flatnonzero(ids[:sum(map(len, coded))] == self.line_end)
+        starts = np.concatenate([[0], ends + 1])
+        spans = np.zeros((2, len(words)), dtype="int64")
+        spans[:, plain] = starts[:-1], ends - starts[:-1]
+        lengths = np.array([len(o) for o in others], dtype="int64")
+        spans[:, ~plain] = starts[-1] + np.cumsum(lengths) - lengths, lengths
+        return ids, spans
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of all given ranges, one after another."""
+    before = np.cumsum(lengths) - lengths
+    return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
 
 
 @lru_cache(maxsize=2)
@@ -180,7 +213,7 @@ def write_records(docs: DataFrame, path: str, definition: str, key: str = "doc_i
         store.create_dir(folder, recursive=True)
         offset = 0
         with store.open_output_stream(f"{folder}/{name}", buffer_size=WRITE_BYTES) as out:
-            for batch in batches:
+            for batch in (part for whole in batches for part in _portions(whole)):
                 texts = batch.column("text").to_pylist()
                 records = framed([np.append(ids, end).astype(kind).tobytes() for ids in tokenizer.encode(texts)])
                 out.write(b"".join(records))
@@ -222,6 +255,14 @@ def read_records(index: DataFrame, path: str) -> DataFrame:
     return index.mapInArrow(read, StructType([*index.schema, StructField("token_ids", BinaryType())]))
 
 
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of about ``TEXT_BYTES`` of text, or a single longer one."""
+    ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False), dtype="int64")
+    edges = np.flatnonzero(np.diff(ends // TEXT_BYTES)) + 1
+    for start, stop in zip([0, *edges], [*edges, batch.num_rows]):
+        yield batch.slice(start, stop - start)
+
+
 def _stretches(index: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Runs of records that follow each other in one file, of bounded size unless a single record is larger."""
     files, offsets, lengths = (index.column(c).to_pylist() for c in ("file", "offset", "length"))
