@@ -31,6 +31,7 @@ from tessera.sources.tables import read_table
 
 CHUNK_WORDS = 1 << 20
 TILE = 512
+FILTER_BITS = 1 << 26
 LONGEST = 4
 SCORE_SCALE = 2_000_000
 
@@ -125,22 +126,36 @@ def _paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "left": ids[codes >> 32], "right": ids[codes & 0xFFFFFFFF], "count": counts})
 
 
-def _frequent(chunks: DataFrame, keys: list[str], min_count: int) -> tuple[DataFrame, DataFrame]:
-    """Symbols found at least ``min_count`` times over all chunks, and where chunks list them.
+def _symbols(chunks: DataFrame) -> DataFrame:
+    return chunks.select("chunk", F.posexplode("entries").alias("place", "entry")).select("chunk", "place", "entry.*")
 
-    ``id`` is a symbol's rank by frequency, from 0. One shuffle brings the entries of a symbol together, at most one
-    for each chunk; the few that are frequent are kept with their place in the chunk.
-    """
-    listed = chunks.select("chunk", F.posexplode("entries").alias("place", "entry")).select("chunk", "place", "entry.*")
-    kept = materialize(listed.withColumn("count", F.sum("count").over(Window.partitionBy(*keys))).where(
-        F.col("count") >= min_count), "frequent-entries")
-    symbols = kept.groupBy(*keys).agg(F.max("count").alias("count"))
-    ranked = global_rank(symbols, [F.desc("count"), *map(F.col, keys)], "id").withColumn("id", F.col("id") - 1)
-    return materialize(ranked, "frequent-phrases"), kept.drop("count")
+
+def _frequent(chunks: DataFrame, keys: list[str], min_count: int) -> DataFrame:
+    """Symbols found at least ``min_count`` times over all chunks; ``id`` is their rank by frequency, from 0."""
+    totals = _symbols(chunks).groupBy(*keys).agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+    return materialize(global_rank(totals, [F.desc("count"), *map(F.col, keys)], "id").withColumn("id", F.col("id") - 1),
+                       "frequent-phrases")
 
 
-def _next_chunks(chunks: DataFrame, frequent: DataFrame, places: DataFrame, keys: list[str]) -> DataFrame:
-    ranked = places.join(frequent, keys).groupBy("chunk").agg(F.collect_list(F.struct("place", "id")).alias("ranked"))
+def _maybe_among(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose keys may be in ``wanted``: all that are, and few others while ``wanted`` is short.
+
+    The bit of each wanted key is set in a bitmap of fixed size, which is what bounds the broadcast.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(FILTER_BITS))
+    bitmap = wanted.groupBy(F.bitmap_bucket_number(slot).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_bits"))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.pmod(F.floor(byte / F.pow(F.lit(2), place % 8)), F.lit(2)) == 1
+    return rows.withColumn("_bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bitmap), "_bucket").where(
+        is_set).select(*rows.columns)
+
+
+def _next_chunks(chunks: DataFrame, frequent: DataFrame, keys: list[str]) -> DataFrame:
+    listed = _maybe_among(_symbols(chunks).drop("count"), frequent, keys)  # most pairs are rare and need no rank
+    ranked = listed.join(frequent, keys).groupBy("chunk").agg(
+        F.collect_list(F.struct("place", "id")).alias("ranked"))
     return materialize(chunks.select("chunk", "symbols").join(ranked, "chunk").mapInArrow(_paired, PAIR_CHUNKS), "phrase-chunks")
 
 
@@ -180,14 +195,14 @@ def collocations(docs: DataFrame, min_count: int = 30, covered: int = 80, most:
     """
     texts = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     chunks, keys = materialize(texts.mapInArrow(_encoded, WORD_CHUNKS), "word-chunks"), ["lang", "word"]
-    sizes = chunks.select(F.inline("entries")).groupBy("lang").agg(F.sum("count").alias("n"))
-    frequent, places = _frequent(chunks, keys, min_count)
+    sizes = _symbols(chunks).groupBy("lang").agg(F.sum("count").alias("n"))
+    frequent = _frequent(chunks, keys, min_count)
     level = frequent.select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"),
                             F.array("count").alias("heads"), F.array("count").alias("tails"))
     levels = []
     for _ in range(2, LONGEST + 1):
-        chunks, keys = _next_chunks(chunks, frequent, places, keys), ["left", "right"]
-        frequent, places = _frequent(chunks, keys, min_count)
+        chunks, keys = _next_chunks(chunks, frequent, keys), ["left", "right"]
+        frequent = _frequent(chunks, keys, min_count)
         level = _extended(frequent, level)
         levels.append(level)
     found = []
