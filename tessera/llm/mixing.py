@@ -57,14 +57,19 @@ def share_out(sizes: DataFrame, max_repeats: float) -> DataFrame:
         full, level = n, (total - (taken or 0.0)) / weight
 
 
-def copies_of(doc_id: Column, rate: Column, seed: Column) -> Column:
-    """``floor(rate)`` copies, plus one when the seeded hash of the id, as a number in [0, 1), is under the fraction."""
-    draw = F.shiftrightunsigned(F.xxhash64(doc_id, seed), 11).cast("double") / F.lit(float(1 << 53))
+def drawn_by(docs: DataFrame) -> Column:
+    """What a document's draw depends on: its id, or its text where it has none."""
+    return F.coalesce(docs["doc_id"], F.xxhash64(docs["text"]))
+
+
+def copies_of(key: Column, rate: Column, seed: Column) -> Column:
+    """``floor(rate)`` copies, plus one when the seeded hash of the key, as a number in [0, 1), is under the fraction."""
+    draw = F.shiftrightunsigned(F.xxhash64(key, seed), 11).cast("double") / F.lit(float(1 << 53))
     return (F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)).cast("long")
 
 
 def source_rates(sized: DataFrame, weights: Sequence[float], max_repeats: float, seeds: int = SEEDS) -> DataFrame:
-    """One row per source of ``sized`` (doc_id, source, size): its size, target, repetition rate and hash seed.
+    """One row per source of ``sized`` (key, source, size): its size, target, repetition rate and hash seed.
 
     ``sized`` is read twice, so it should be a stored table.
     A source without words has target and rate 0. A NULL source is a source of its own.
@@ -76,7 +81,7 @@ def source_rates(sized: DataFrame, weights: Sequence[float], max_repeats: float,
         F.col("source").alias("rated_source"), "source_size", "target",
         F.when(F.col("source_size") > 0, rate).otherwise(0.0).alias("rate"))
     taken = sized.join(rates, sized["source"].eqNullSafe(rates["rated_source"])).groupBy(*rates.columns).agg(
-        *[F.sum(F.col("size") * copies_of(F.col("doc_id"), F.col("rate"), F.lit(s))).alias(f"t{s}") for s in range(seeds)])
+        *[F.sum(F.col("size") * copies_of(F.col("key"), F.col("rate"), F.lit(s))).alias(f"t{s}") for s in range(seeds)])
     nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"t{s}") - F.col("target")).alias("off"), F.lit(s).alias("seed"))
                                     for s in range(seeds)]))
     return materialize(taken.select(*rates.columns, nearest["seed"].alias("seed")), "mixing-rates")
@@ -87,9 +92,9 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_rep
 
     Rows without words are part of no source's size; they follow their source's rate.
     """
-    sized = docs.select("doc_id", "source", word_count(docs["text"]).alias("size"))
+    sized = docs.select(drawn_by(docs).alias("key"), "source", word_count(docs["text"]).alias("size"))
     rates = source_rates(materialize(sized, "mixing-documents"), weights, max_repeats)
-    copies = copies_of(docs["doc_id"], rates["rate"], rates["seed"]).cast("int")
+    copies = copies_of(drawn_by(docs), rates["rate"], rates["seed"]).cast("int")
     numbered = docs.join(rates, docs["source"].eqNullSafe(rates["rated_source"])).select(
         F.struct(*[docs[c] for c in docs.columns]).alias("doc"), F.explode(F.array_repeat(F.lit(0), copies)))
     return numbered.select("doc.*")
@@ -98,8 +103,9 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_rep
 def mixing_plan(spark: SparkSession, base: str) -> DataFrame:
     """Words taken of every document when sources weigh 5, 2, 1 in turn and none repeats over three times."""
     docs = read_table(spark, base, "documents")
-    sized = materialize(docs.select("doc_id", "source", word_count(docs["text"]).alias("size")), "mixing-documents")
+    sized = materialize(docs.select("doc_id", drawn_by(docs).alias("key"), "source",
+                                    word_count(docs["text"]).alias("size")), "mixing-documents")
     rates = source_rates(sized, (5, 2, 1), 3.0)
-    taken = F.col("size") * copies_of(F.col("doc_id"), F.col("rate"), F.col("seed"))
+    taken = F.col("size") * copies_of(F.col("key"), F.col("rate"), F.col("seed"))
     return sized.join(rates, sized["source"].eqNullSafe(rates["rated_source"])).select(
         "doc_id", "size", "source_size", "target", taken.alias("taken"))

@@ -27,7 +27,8 @@ from tessera.sources.tables import read_table
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 MALE = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Г-н", "господин")
 FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Г-жа", "госпожа")
-TITLE = "(?:" + "|".join(sorted(MALE + FEMALE, key=len, reverse=True)) + r")\.?"
+NEUTRAL = ("Dr", "Prof", "Professor", "Доктор", "Профессор")
+TITLE = "(?:" + "|".join(sorted(MALE + FEMALE + NEUTRAL, key=len, reverse=True)) + r")\.?"
 
 # What stands before a secret: a keyword, maybe the quote that closes it, and a colon or equals sign.
 KEYWORD = r"""(?i:password|passwd|token|secret|api_key|apikey)["']?\s?[=:]\s?"""
@@ -51,18 +52,23 @@ PATTERNS = {
     "account": rf"(?<!\w)(?=[A-Z]{{2}}\d{{2}})(?:{ACCOUNTS}|[A-Z]{{2}}\d{{2}}(?: ?\d{{4}}){{3,7}}(?: ?\d{{1,3}})?)(?!\w)",
     "card": r"(?<![\w.])(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}|3[47]\d{2}(?:\d{11}|[ -]\d{6}[ -]\d{5}))(?!\w)",
     "ip": rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?![\w]|\.\d)",
+    # Eight groups, or fewer around one gap of zeros.
+    "ip6": r"(?<![\w:.])(?=[\da-fA-F:]*\d)(?:(?:[\da-fA-F]{1,4}:){7}[\da-fA-F]{1,4}"
+           r"|(?:[\da-fA-F]{1,4}:){1,6}(?::[\da-fA-F]{1,4}){1,6})(?![\w:])",
     # Ten digits in a row that begin with 1 are times in seconds, not phone numbers.
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
              r"|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\w)|(?<![\w+./-])[02-9]\d{9}(?!\w|[.-]\d)",
     "tax": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "name": rf"(?<!\p{{L}}){TITLE} \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
+    "name": rf"(?<!\p{{L}}){TITLE} \p{{Lu}}[\p{{L}}'-]+(?:(?<!'s) (?!{TITLE} )\p{{Lu}}[\p{{L}}'-]+)?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values()).replace(r"([ -]?)", r"(?<gap>[ -]?)").replace(r"\1", r"\k<gap>")
+POSSESSIVE = "'[sS]?$"
 HINT = rf"[\d@=:]|AKIA|{TITLE} "  # stands in every text with an entity
 
 STEMS = {"latin": ("Ma", "Lo", "Be", "Ka", "Ri", "So", "Te", "Vi", "Da", "Ne", "Jo", "Fa", "Ge", "Hu", "Pa", "Wi"),
          "cyrillic": ("Ма", "Ло", "Бе", "Ка", "Ри", "Со", "Те", "Ви", "Да", "Не", "Жо", "Фа", "Ге", "Ху", "Па", "Зи")}
 ENDINGS = {("latin", "male"): ("ron", "rek", "las", "ndo"), ("latin", "female"): ("rina", "lia", "nette", "sa"),
+           ("latin", "neutral"): ("ris", "lin", "dey", "mie"), ("cyrillic", "neutral"): ("ша", "ня", "ля", "ся"),
            ("latin", "surname"): ("rman", "lsen", "tton", "velli"), ("cyrillic", "male"): ("рон", "рек", "лас", "нт"),
            ("cyrillic", "female"): ("рина", "лия", "нна", "са"), ("cyrillic", "surname"): ("рман", "лсен", "ттон", "вич")}
 
@@ -82,16 +88,23 @@ def _kind(found: Column) -> Column:
 
 
 def _parts(found: Column, kind: Column) -> Column:
-    """What an entity is made of: kind and identity of each part. A name's title has no kind and stays."""
+    """What an entity is made of: kind, identity and text of each part. A name's title has no kind and stays.
+
+    A name is the same person's in capitals and with a possessive ending.
+    """
     words = F.split(found, " ")
-    gender = F.when(words[0].rlike("^(?:" + "|".join(MALE) + r")\.?$"), "male").otherwise("female")
+    gender = F.lit("female")
+    for kind_of_title, titles in (("male", MALE), ("neutral", NEUTRAL)):
+        gender = F.when(words[0].rlike("^(?:" + "|".join(titles) + r")\.?$"), kind_of_title).otherwise(gender)
     named = F.transform(words, lambda w, i: F.struct(
-        F.when(i > 0, F.when(i == F.size(words) - 1, "surname").otherwise(gender)).alias("kind"), w.alias("identity")))
+        F.when(i > 0, F.when(i == F.size(words) - 1, "surname").otherwise(gender)).alias("kind"),
+        F.initcap(F.regexp_replace(w, POSSESSIVE, "")).alias("identity"), w.alias("word")))
     digits = F.regexp_replace(found, r"\D", "")
-    identity = (F.when(kind == "email", F.lower(found)).when(kind == "phone", F.right(digits, F.lit(10)))
+    identity = (F.when(kind.isin("email", "ip6"), F.lower(found)).when(kind == "phone", F.right(digits, F.lit(10)))
                 .when(kind.isin("card", "tax"), digits).when(kind == "account", F.replace(found, F.lit(" "), F.lit("")))
                 .otherwise(found))
-    return F.when(kind == "name", named).otherwise(F.array(F.struct(kind.alias("kind"), identity.alias("identity"))))
+    return F.when(kind == "name", named).otherwise(F.array(
+        F.struct(kind.alias("kind"), identity.alias("identity"), found.alias("word"))))
 
 
 def _drawn(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
@@ -133,13 +146,13 @@ def _drawn(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
                         F.array_join(F.transform(F.array_repeat(F.lit(0), attempt), lambda _, i: F.lower(
                             F.element_at(F.array(*map(F.lit, STEMS[script])), number(i + 3) % 16 + 1))), ""))
         ending = F.lit(None).cast("string")
-        for role in ("male", "female", "surname"):
+        for role in ("male", "female", "neutral", "surname"):
             ending = F.when(kind == role, pick(ENDINGS[script, role], 2)).otherwise(ending)
         return F.concat(stem, ending)
 
     return (F.when(kind == "email", email).when(kind == "card", F.concat(card, check.cast("string")))
-            .when(kind == "account", account).when(kind == "ip", address).when(kind == "secret", secret)
-            .when(kind.isin("male", "female", "surname"),
+            .when(kind == "account", account).when(kind == "ip", address).when(kind == "ip6", redrawn(identity, 6)).when(kind == "secret", secret)
+            .when(kind.isin("male", "female", "neutral", "surname"),
                   F.when(identity.rlike(r"\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin")))
             .otherwise(redrawn(identity, 26)))
 
@@ -170,7 +183,14 @@ def _in_layout(found: Column, kind: Column, surrogate: Column) -> Column:
         surrogate, F.length(F.replace(F.substring(found, F.lit(1), i + 1), F.lit(" "), F.lit(""))), F.lit(1)))), "")
     shout = (found == F.upper(found)) & (found != F.lower(found))
     return (F.when(kind.isin("card", "phone", "tax"), spread).when(kind == "account", spaced)
-            .when((kind == "email") & shout, F.upper(surrogate)).otherwise(surrogate))
+            .when(kind.isin("email", "ip6") & shout, F.upper(surrogate)).otherwise(surrogate))
+
+
+def _as_written(word: Column, kind: Column, surrogate: Column) -> Column:
+    """A part's surrogate; names in capitals and with a possessive ending where the text has them."""
+    shout = (F.length(word) > 1) & (word == F.upper(word))
+    named = F.concat(F.when(shout, F.upper(surrogate)).otherwise(surrogate), F.regexp_extract(word, POSSESSIVE, 0))
+    return F.when(kind.isNull(), word).when(kind.isin("male", "female", "neutral", "surname"), named).otherwise(surrogate)
 
 
 def _digit(found: Column, i: Column, surrogate: Column) -> Column:
@@ -185,26 +205,27 @@ def replace_personal_data(docs: DataFrame, key: str = "surrogates", text: str =
 
     The key decides the surrogates; keep it secret where they must not be
     recomputed. Rows without a ``doc_id`` and rows that share one are treated like
-    all others. A NULL text stays NULL.
+    all others, since surrogates are joined back by a hash of id and text. A NULL text stays NULL.
     """
     hinted = F.coalesce(F.col(text).rlike(HINT), F.lit(False))
     found = F.when(hinted, F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0)))
-    seen = docs.select("doc_id", F.explode(F.array_distinct(found)).alias("found")).distinct()
+    owner = F.xxhash64("doc_id", text)
+    seen = docs.where(hinted).select(owner.alias("owner"), F.explode(F.array_distinct(found)).alias("found")).distinct()
     typed = materialize(seen.withColumn("kind", _kind(F.col("found"))).where("kind is not null"), "entities")
     parts = typed.select("*", F.posexplode(_parts(F.col("found"), F.col("kind"))).alias("place", "part")).select(
-        "doc_id", "found", F.col("kind").alias("type"), "place", "part.kind", "part.identity")
+        "owner", "found", F.col("kind").alias("type"), "place", "part.kind", "part.identity", "part.word")
     known = distinct_surrogates(parts.where("kind is not null").select("kind", "identity").distinct(), key)
-    replaced = parts.join(known, ["kind", "identity"], "left").groupBy("doc_id", "found", "type").agg(F.array_join(F.transform(
-        F.array_sort(F.collect_list(F.struct("place", F.coalesce("surrogate", "identity").alias("word")))),
+    replaced = parts.join(known, ["kind", "identity"], "left").groupBy("owner", "found", "type").agg(F.array_join(F.transform(
+        F.array_sort(F.collect_list(F.struct("place", _as_written(F.col("word"), F.col("kind"), F.col("surrogate")).alias("word")))),
         lambda p: p["word"]), " ").alias("surrogate"))
-    table, there = unused_name(docs, "surrogates_by_entity"), unused_name(docs, "id_with_entities")
-    tables = materialize(replaced.groupBy(F.col("doc_id").alias(there)).agg(F.map_from_entries(F.collect_list(F.struct(
+    table, there = unused_name(docs, "surrogates_by_entity"), unused_name(docs, "row_with_entities")
+    tables = materialize(replaced.groupBy(F.col("owner").alias(there)).agg(F.map_from_entries(F.collect_list(F.struct(
         "found", _in_layout(F.col("found"), F.col("type"), F.col("surrogate"))))).alias(table)), "surrogate-tables")
     pieces = F.split(F.col(text), ANY, -1)
     words = F.transform(F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0)),
                         lambda f: F.coalesce(F.try_element_at(F.col(table), f), f))
     rewritten = F.array_join(F.flatten(F.zip_with(pieces, words, lambda p, w: F.array(p, F.coalesce(w, F.lit(""))))), "")
-    touched = docs.where(hinted).join(tables, F.col("doc_id").eqNullSafe(F.col(there)), "left").withColumn(
+    touched = docs.where(hinted).join(tables, owner == F.col(there), "left").withColumn(
         text, F.when(F.col(table).isNotNull(), rewritten).otherwise(F.col(text)))
     return touched.select(*docs.columns).unionByName(docs.where(~hinted))
 

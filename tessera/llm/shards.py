@@ -23,18 +23,6 @@ from tessera.sources.tables import read_table
 BITS = 5
 
 
-def text_code(col: str, low: Column, high: Column) -> Column:
-    """A number that keeps the order of a string column: its first bytes after the prefix that all values share.
-
-    ``low`` and ``high`` are the smallest and largest value; what they share, all share.
-    """
-    places = F.sequence(F.lit(1), F.greatest(F.least(F.length(low), F.length(high)), F.lit(1)))
-    shared = F.size(F.filter(places, lambda i: F.substring(low, F.lit(1), i) == F.substring(high, F.lit(1), i)))
-    rest = F.encode(F.substring(F.col(col), shared + 1, F.lit(7)), "UTF-8")
-    digits = F.rpad(F.substring(F.hex(rest), 1, 14), 14, "0")
-    return F.coalesce(F.conv(digits, 16, 10).cast("long"), F.lit(-1))
-
-
 def hilbert_index(axes: Sequence[Column], bits: int = BITS) -> Column:
     """Position of a grid cell on the Hilbert curve; each axis holds ``bits`` bits.
 
@@ -80,6 +68,13 @@ def _edges_below(edges: Column, code: Column) -> Column:
     return F.coalesce(F.size(F.filter(edges, lambda edge: edge < code)), F.lit(0))
 
 
+def _with_value_ranks(packed: DataFrame, column: str, name: str) -> DataFrame:
+    """Add ``name``: the rank of the row's value of ``column`` among its distinct values, NULL first."""
+    values = packed.select(F.col(f"row.{column}").alias("value")).distinct()
+    ranks = materialize(global_rank(values, [F.asc_nulls_first("value")], name), "value-ranks")
+    return packed.join(ranks, packed[f"row.{column}"].eqNullSafe(ranks["value"])).drop("value")
+
+
 def hilbert_positions(rows: DataFrame, text_columns: Sequence[str], number_columns: Sequence[str], key: str,
                       bits: int = BITS) -> DataFrame:
     """Add ``position`` (from 0) of every row in Hilbert order and ``total``, the number of rows.
@@ -88,22 +83,18 @@ def hilbert_positions(rows: DataFrame, text_columns: Sequence[str], number_colum
     columns. NULL falls into the lowest bin. ``rows`` is read several times, so
     it should be a stored table.
     """
-    if text_columns:
-        ends = rows.agg(*[f(c).alias(f"{n}_{c}") for c in text_columns for n, f in (("min", F.min), ("max", F.max))])
-        coded = with_scalar(rows, ends)
-        codes = {c: text_code(c, F.col(f"min_{c}"), F.col(f"max_{c}")) for c in text_columns}
-    else:
-        coded, codes = rows, {}
-    codes |= {c: F.coalesce(F.col(c).cast("long"), F.lit(-1)) for c in number_columns}
-    names = [f"code_{c}" for c in codes]
-    coded = coded.select(*[F.col(c) for c in rows.columns], *[e.alias(n) for e, n in zip(codes.values(), names)])
+    coded = rows.select(F.struct(*[F.col(c) for c in rows.columns]).alias("row"), *[
+        F.coalesce(F.col(c).cast("long"), F.lit(-1)).alias(f"number_{i}") for i, c in enumerate(number_columns)])
+    for i, c in enumerate(text_columns):
+        coded = _with_value_ranks(coded, c, f"text_{i}")
+    names = [*[f"text_{i}" for i in range(len(text_columns))], *[f"number_{i}" for i in range(len(number_columns))]]
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
     edges = coded.agg(*[F.percentile_approx(n, shares, 10_000).alias(f"edges_{n}") for n in names])
     bins = [_edges_below(F.col(f"edges_{n}"), F.col(n)) for n in names]
-    indexed = with_scalar(coded, edges).select(*rows.columns, hilbert_index(bins, bits).alias("curve_index"))
-    order = [F.col("curve_index"), F.col(key), *[F.col(c) for c in rows.columns if c != key]]
+    indexed = with_scalar(coded, edges).select("row", hilbert_index(bins, bits).alias("curve_index"))
+    order = [F.col("curve_index"), F.col(f"row.{key}"), *[F.col(f"row.{c}") for c in rows.columns if c != key]]
     ranked = global_rank(indexed, order, "position", total_name="total")
-    return ranked.withColumn("position", F.col("position") - 1)
+    return ranked.select("row.*", (F.col("position") - 1).alias("position"), "total")
 
 
 def even_runs(position: Column, total: Column, shards: int) -> tuple[Column, Column]:

@@ -116,6 +116,12 @@ def test_mixed_sources_come_near_their_targets(spark):
         assert abs(got[source] - total * weight / 8) < 0.01 * total
 
 
+def test_rows_without_an_id_are_drawn_one_by_one(spark):
+    docs = spark.createDataFrame([(None, f"w{i} w", None, "ab"[i % 2], i) for i in range(2000)], SCHEMA)
+    got = {r["source"]: r["count"] for r in mixing.mix_documents(docs).groupBy("source").count().collect()}
+    assert abs(got["a"] - 2000 * 5 / 7) < 60 and abs(got["b"] - 2000 * 2 / 7) < 60
+
+
 def test_hilbert_order_moves_one_cell_at_a_time(spark):
     cells = spark.range(512).select(*[F.shiftright("id", 3 * i).bitwiseAND(F.lit(7)).cast("int").alias(f"x{i}") for i in range(3)])
     path = sorted(tuple(r) for r in cells.select(shards.hilbert_index([F.col(f"x{i}") for i in range(3)], 3), "*").collect())
@@ -132,6 +138,14 @@ def test_shards_hold_equal_counts(spark, tmp_path):
     assert {(r["shard"], r["slot"]) for r in got} == {(s, i) for s, n in counts.items() for i in range(n)}
 
 
+def test_sources_with_a_long_shared_start_stay_apart(spark):
+    rows = [(i, f"https://www.site.example/archive/{i % 4}/page", i, i, i) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, size long, code_size long, min_lang long")
+    placed = shards.hilbert_positions(table, ["source"], [], "doc_id")
+    quarters = placed.groupBy(F.floor(F.col("position") / 100)).agg(F.count_distinct("source").alias("n")).collect()
+    assert [r["n"] for r in quarters] == [1, 1, 1, 1] and set(table.columns) < set(placed.columns)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 102), (102, 101)], "a long, b long")
     got = {r["node"]: r["component"] for r in grouping.connected_components(links).collect()}
