@@ -76,10 +76,13 @@ def vtruthy(v: Column, field: str) -> Column:
 # ------------------------------------------------------------------ routing
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add ``v`` (the parsed value), ``is_object`` and ``content_type``."""
-    v = F.try_parse_json(F.col("value"))
-    is_object = v.isNotNull() & F.col("value").rlike(r"^[ \t\n\r]*\{")
-    return (messages.withColumn("v", v).withColumn("is_object", is_object)
+    """Add ``v`` (the parsed value), ``is_object`` and ``content_type``.
+
+    The parsed value comes out of a one-element ``explode``, which later filters are not pushed through. They would
+    otherwise parse every message again for each field they look at.
+    """
+    is_object = F.col("v").isNotNull() & F.col("value").rlike(r"^[ \t\n\r]*\{")
+    return (messages.select("*", F.explode(F.array(F.try_parse_json("value"))).alias("v")).withColumn("is_object", is_object)
             .withColumn("content_type", F.when(F.col("is_object"), vstr(F.col("v"), "content_type"))))
 
 
@@ -127,12 +130,10 @@ POST_COLUMNS = ["id", "title", "selftext", "author", "score", "num_comments", "t
                 "domain", "image_urls", "image_count", "media_type", "has_media", "ingested_at"]
 
 
-def normalize_posts(routed: DataFrame) -> DataFrame:
-    """Cleaned post records: text cleaning, author and numeric defaults, flags, media defaults."""
-    v = F.col("v")
+def post_fields(v: Column) -> list[Column]:
+    """Cleaned fields of a post: text cleaning, author and numeric defaults, flags, media defaults."""
     flags = ["is_self", "is_video", "over_18", "spoiler", "stickied", "edited", "locked", "archived"]
-    return routed.where(F.col("route") == "post").select(
-        *KEYS, "kafka_ts",
+    return [
         vstr(v, "id").alias("id"),
         clean_forum_text(F.coalesce(vstr(v, "title"), F.lit(""))).alias("title"),
         clean_forum_text(F.coalesce(vstr(v, "selftext"), F.lit(""))).alias("selftext"),
@@ -149,7 +150,12 @@ def normalize_posts(routed: DataFrame) -> DataFrame:
         F.coalesce(vstr(v, "media_type"), F.lit("text")).alias("media_type"),
         vtruthy(v, "has_media").alias("has_media"),
         vstr(v, "ingested_at").alias("ingested_at"),
-    )
+    ]
+
+
+def normalize_posts(routed: DataFrame) -> DataFrame:
+    """Cleaned post records."""
+    return routed.where(F.col("route") == "post").select(*KEYS, "kafka_ts", *post_fields(F.col("v")))
 
 
 COMMENT_COLUMNS = ["id", "body", "post_title", "post_id", "depth", "is_top_level", "author", "score",
@@ -158,13 +164,11 @@ COMMENT_COLUMNS = ["id", "body", "post_title", "post_id", "depth", "is_top_level
                    "ingested_at"]
 
 
-def normalize_comments(routed: DataFrame) -> DataFrame:
-    """Cleaned comment records; ``is_deleted`` looks at the cleaned body, so a URL-only body counts."""
-    v = F.col("v")
+def comment_fields(v: Column) -> list[Column]:
+    """Cleaned fields of a comment; ``is_deleted`` looks at the cleaned body, so a URL-only body counts."""
     body = clean_forum_text(F.coalesce(vstr(v, "body"), F.lit("")))
     title = vstr(v, "post_title")
-    out = routed.where(F.col("route") == "comment").select(
-        *KEYS, "kafka_ts",
+    return [
         vstr(v, "id").alias("id"),
         body.alias("body"),
         F.when(title.isNotNull() & (title != ""), clean_forum_text(title)).otherwise(title).alias("post_title"),
@@ -174,28 +178,58 @@ def normalize_comments(routed: DataFrame) -> DataFrame:
         _author(v).alias("author"),
         *[_long0(v, f).alias(f) for f in ("score", "total_awards_received", "gilded", "controversiality")],
         *[vtruthy(v, f).alias(f) for f in ("is_submitter", "stickied", "edited")],
+        body.isin("", "[deleted]", "[removed]").alias("is_deleted"),
         vstr(v, "subreddit").alias("subreddit"),
         F.lower(F.coalesce(vstr(v, "subreddit"), F.lit(""))).alias("subreddit_normalized"),
         *[vstr(v, f).alias(f) for f in ("link_id", "parent_id", "created_utc", "ingested_at")],
-    )
-    return out.withColumn("is_deleted", F.col("body").isin("", "[deleted]", "[removed]")).select(
-        *KEYS, "kafka_ts", *COMMENT_COLUMNS)
+    ]
+
+
+def normalize_comments(routed: DataFrame) -> DataFrame:
+    """Cleaned comment records."""
+    return routed.where(F.col("route") == "comment").select(*KEYS, "kafka_ts", *comment_fields(F.col("v")))
 
 
 UPDATE_COLUMNS = ["id", "subreddit", "created_utc", "updated_at", "original_score", "updated_score", "score_growth",
                   "original_num_comments", "updated_num_comments", "original_upvote_ratio", "updated_upvote_ratio"]
 
 
-def normalize_updates(routed: DataFrame) -> DataFrame:
-    """Post-update records: whole-number metrics and ratios with zero defaults."""
-    v = F.col("v")
-    return routed.where(F.col("route") == "post_update").select(
-        *KEYS, "kafka_ts",
+def update_fields(v: Column) -> list[Column]:
+    """Fields of a post update: whole-number metrics and ratios with zero defaults."""
+    return [
         *[vstr(v, f).alias(f) for f in ("id", "subreddit", "created_utc", "updated_at")],
         *[_long0(v, f).alias(f) for f in ("original_score", "updated_score", "score_growth",
                                           "original_num_comments", "updated_num_comments")],
         *[_double0(v, f).alias(f) for f in ("original_upvote_ratio", "updated_upvote_ratio")],
-    )
+    ]
+
+
+def normalize_updates(routed: DataFrame) -> DataFrame:
+    """Post-update records."""
+    return routed.where(F.col("route") == "post_update").select(*KEYS, "kafka_ts", *update_fields(F.col("v")))
+
+
+# Route -> topic of the cleaned messages, and the fields that cleaning sets.
+PROCESSED_TOPICS = {"post": "forum.posts.processed", "comment": "forum.comments.processed",
+                    "post_update": "forum.updates.processed"}
+CLEANED_FIELDS = {"post": (post_fields, POST_COLUMNS), "comment": (comment_fields, COMMENT_COLUMNS),
+                  "post_update": (update_fields, UPDATE_COLUMNS)}
+
+
+def processed_messages(routed: DataFrame) -> DataFrame:
+    """Every routed message as a keyed JSON message for the processed topic of its type.
+
+    The value is the message's own object with the cleaned fields put in; all others stay as they were sent.
+    """
+    v, target, value = F.col("v"), F.lit(None).cast("string"), F.lit(None).cast("string")
+    sent = v.cast("map<string,variant>")
+    for route, (fields, names) in CLEANED_FIELDS.items():
+        cleaned = F.to_variant_object(F.struct(*fields(v), F.lit(True).alias("_cleaned"))).cast("map<string,variant>")
+        others = F.map_filter(sent, lambda name, _: ~name.isin(*names, "_cleaned"))
+        target = F.when(F.col("route") == route, PROCESSED_TOPICS[route]).otherwise(target)
+        value = F.when(F.col("route") == route, F.to_json(F.map_concat(others, cleaned))).otherwise(value)
+    return routed.where(F.col("route") != DEAD_LETTER).select(
+        *KEYS, target.alias("target_topic"), F.coalesce("id", F.lit("")).alias("key"), value.alias("value"))
 
 
 def publishable_posts(posts: DataFrame) -> DataFrame:
