@@ -233,6 +233,54 @@ def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
     )
 
 
+def group_medians(df: DataFrame, by: Sequence[str], col: str) -> DataFrame:
+    """Exact median of ``col`` in every group; the mean of the two middle values for an even number.
+
+    Values are ranked over the whole table, ordered by group and value, so a large group spreads over many tasks.
+    The median is read at the middle ranks of its group. NULL values do not count.
+    """
+    values = df.where(F.col(col).isNotNull()).select(*by, F.col(col).cast("double").alias("_value"),
+                                                     F.monotonically_increasing_id().alias("_row"))
+    ranked = global_rank(values, [*[F.asc_nulls_first(c) for c in by], F.col("_value"), F.col("_row")])
+    sizes = ranked.groupBy(*[F.col(c).alias(f"_{c}") for c in by]).agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    same = F.lit(True)
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    place = F.col("_rank") - F.col("_first")
+    middle = place.between(F.floor((F.col("_n") - 1) / 2), F.floor(F.col("_n") / 2))
+    return ranked.join(sizes, same).where(middle).groupBy(*by).agg(F.avg("_value").alias("median"))
+
+
+def histogram_by(df: DataFrame, by: Sequence[str], col: str, bins: int) -> DataFrame:
+    """Equal-width bins over each group's own range, empty ones included, with the group's exact median.
+
+    Columns: ``by``, bin (from 1), bin_low, bin_high, count, median. The last bin is closed. A group with one
+    distinct value gets a range of one around it.
+    """
+    x = F.col(col).cast("double")
+    values = df.where(x.isNotNull()).select(*by, x.alias("_x"))
+    ranges = values.groupBy(*by).agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
+    half = F.when(F.col("_lo") == F.col("_hi"), 0.5).otherwise(0.0)
+    ranges = ranges.select(*[F.col(c).alias(f"_{c}") for c in by], (F.col("_lo") - half).alias("_lo"), (F.col("_hi") + half).alias("_hi"))
+    medians = group_medians(df, by, col).select(*[F.col(c).alias(f"_m_{c}") for c in by], "median")
+
+    def matches(prefix: str, other: str) -> F.Column:
+        result = F.lit(True)
+        for c in by:
+            result = result & F.col(f"{prefix}{c}").eqNullSafe(F.col(f"{other}{c}"))
+        return result
+
+    width = F.col("_hi") - F.col("_lo")
+    # Multiplied first, so that a whole number on an edge falls into the upper bin.
+    at = F.least(F.floor((F.col("_x") - F.col("_lo")) * bins / width) + 1, F.lit(bins)).cast("int")
+    counted = values.join(ranges, matches("", "_")).groupBy(*by, at.alias("_bin")).agg(F.count(F.lit(1)).alias("_n"))
+    grid = ranges.join(medians, matches("_", "_m_")).withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
+    return grid.join(counted, matches("_", "") & (F.col("bin") == F.col("_bin")), "left").select(
+        *[F.col(f"_{c}").alias(c) for c in by], "bin", (F.col("_lo") + (F.col("bin") - 1) * width / bins).alias("bin_low"),
+        (F.col("_lo") + F.col("bin") * width / bins).alias("bin_high"), F.coalesce("_n", F.lit(0)).cast("long").alias("count"),
+        "median")
+
+
 def zero_filled_pivot(df: DataFrame, rows: str, cols: str, values: Sequence, names: Sequence[str] | None = None) -> DataFrame:
     """Count matrix ``rows x cols`` with one column per listed value, 0 when empty."""
     pivoted = df.groupBy(rows).pivot(cols, list(values)).count()

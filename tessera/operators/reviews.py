@@ -7,6 +7,8 @@ The regular expressions are Java patterns evaluated on the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,17 +28,19 @@ REVIEW_COLUMNS = ["Id", "ProductId", "UserId", "ProfileName", "HelpfulnessNumera
                   "Score", "Time", "Summary", "Text"]
 
 
-def clean_reviews(reviews: DataFrame, min_length: int = 10) -> DataFrame:
+def clean_reviews(reviews: DataFrame, min_length: int = 10, columns: Sequence[str] = REVIEW_COLUMNS) -> DataFrame:
     """Complete, valid, de-duplicated reviews with markup and odd characters removed.
 
     Duplicates are rows equal in (UserId, ProductId, Time, raw Text); the
-    smallest Id survives, picked with a ``min_by`` aggregate.
+    smallest Id survives, picked with a ``min_by`` aggregate. ``columns`` names
+    those that the caller needs, because whatever the aggregate carries is read.
     """
     base = reviews.dropna(subset=["Score", "Text", "ProductId", "UserId", "Time"]).where(F.col("Score").between(1, 5))
     keys = ["UserId", "ProductId", "Time", "Text"]
-    rest = [c for c in REVIEW_COLUMNS if c not in keys]
+    rest = [c for c in REVIEW_COLUMNS if c not in keys and c in (*columns, "Score")]
     deduped = base.groupBy(*keys).agg(F.min_by(F.struct(*rest), F.col("Id")).alias("_r"))
-    deduped = deduped.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest]).select(*REVIEW_COLUMNS)
+    deduped = deduped.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
+    deduped = deduped.select(*[c for c in REVIEW_COLUMNS if c in deduped.columns])
     text = F.regexp_replace(F.trim(F.regexp_replace(F.col("Text"), TAG_PATTERN, "")), DISALLOWED_CHARS, "")
     return (
         deduped.withColumn("Text", text)

@@ -7,6 +7,7 @@ the tables.
 from __future__ import annotations
 
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import regional as G
@@ -239,6 +240,17 @@ REGISTER_FIELDS = ["geo_point", "district", "genus", "species", "family", "plant
                    "address", "common_name", "object_id"]
 
 
+def country_rates_intake(spark: SparkSession, src: str) -> DataFrame:
+    """Read quoted text lines of country, overall, male and female rate into a typed table.
+
+    Names keep their commas, quotes and white space. Lines without an overall rate are left out, headers among them.
+    """
+    fields = F.from_csv("value", "country string, rate_2021 double, male_2021 double, female_2021 double",
+                        {"quote": '"', "escape": '"', "mode": "PERMISSIVE"})
+    return read_text_lines(spark, src).select(fields.alias("row")).select("row.*").where(
+        "rate_2021 is not null").fillna("", ["country"])  # the reader takes an empty text for a missing one
+
+
 def tree_register_intake(spark, src: str, dst: str):
     """Read the register's semicolon-separated text files into a typed table at ``dst``, replacing an earlier one.
 

@@ -6,12 +6,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tessera.functions.scorers import word_list_polarity
 from tessera.operators import reviews as R
+from tessera.operators.core import materialize
 from tessera.operators.inference import Scorer
 from tessera.operators.quotes import NEGATIVE_WORDS, POSITIVE_WORDS
 from tessera.session import scratch_path
@@ -26,8 +29,9 @@ REVIEW_SCHEMA = StructType([
 ])
 
 
-def load_clean(spark: SparkSession, base: str) -> DataFrame:
-    return R.clean_reviews(read_table(spark, base, "food_reviews"))
+def load_clean(spark: SparkSession, base: str, columns: Sequence[str] = ("Id",)) -> DataFrame:
+    """Clean reviews with product, user, score, time and text, and the given other columns."""
+    return R.clean_reviews(read_table(spark, base, "food_reviews"), columns=columns)
 
 
 def quality_report_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:
@@ -42,7 +46,7 @@ def quality_report_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:
 
 
 def clean_reviews(spark, base):
-    return load_clean(spark, base)
+    return load_clean(spark, base, R.REVIEW_COLUMNS)
 
 
 def product_review_stats(spark, base):
@@ -104,7 +108,7 @@ def review_summary_export(spark, base, out: str | None = None, scorer: Scorer =
     Returns the one-row statistics.
     """
     out = out or scratch_path(spark, "review-report")
-    clean = load_clean(spark, base)
+    clean = materialize(load_clean(spark, base), "clean-reviews")  # four reports read it
     flagged = R.flag_suspicious(clean)
     scored = R.polarity(clean, scorer, max_chars=None)
     summary = R.review_summary(clean, flagged, scored)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tessera.functions.text import BATCH_STOP_WORDS
 from tessera.operators import shorttext as S
+from tessera.operators.core import histogram_by
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
@@ -27,6 +30,15 @@ def tweet_keyword_search(spark, base, keyword: str = "coffee", labels=None):
     return S.search(read_table(spark, base, "tweets"), keyword, labels).select("id", "text", "sentiment")
 
 
+def tweet_length_histograms(spark, base):
+    """Histograms of characters and words for every label, with the label's median."""
+    stats = S.text_stats(read_table(spark, base, "tweets")).where("sentiment is not null and char_count is not null")
+    measured = [histogram_by(stats, ["sentiment"], column, bins).select(
+        "sentiment", F.lit(measure).alias("measure"), "bin", "bin_low", "bin_high", F.col("count").alias("texts"), "median")
+        for measure, column, bins in (("characters", "char_count", 20), ("words", "word_count", 15))]
+    return measured[0].unionByName(measured[1])
+
+
 # ---------------------------------------------------------------- DuckDB SQL
 
 _SPACE = r"\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"

@@ -10,22 +10,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-CLICKSTREAM_SCHEMA = StructType.fromJson({
-    "type": "struct",
-    "fields": [
-        {"name": "event_time", "type": "timestamp", "nullable": True, "metadata": {}},
-        {"name": "event_type", "type": "string", "nullable": True, "metadata": {}},
-        {"name": "product_id", "type": "integer", "nullable": True, "metadata": {}},
-        {"name": "category_id", "type": "long", "nullable": True, "metadata": {}},
-        {"name": "category_code", "type": "string", "nullable": True, "metadata": {}},
-        {"name": "brand", "type": "string", "nullable": True, "metadata": {}},
-        {"name": "price", "type": "float", "nullable": True, "metadata": {}},
-        {"name": "user_id", "type": "integer", "nullable": True, "metadata": {}},
-        {"name": "user_session", "type": "string", "nullable": True, "metadata": {}},
-    ],
-})
+from pyspark.sql.types import (FloatType, IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampType)
+
+CLICKSTREAM_SCHEMA = StructType([
+    StructField("event_time", TimestampType()), StructField("event_type", StringType()),
+    StructField("product_id", IntegerType()), StructField("category_id", LongType()),
+    StructField("category_code", StringType()), StructField("brand", StringType()),
+    StructField("price", FloatType()), StructField("user_id", IntegerType()), StructField("user_session", StringType()),
+])
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType, encoding: str = "UTF-8",
@@ -47,9 +40,58 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType, encoding:
     )
 
 
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """CSV with a header and no schema: every column as text.
+
+    Fields may hold separators, doubled quotes and line breaks. Because of the
+    line breaks a file is read by one task, so large exports should be many files.
+    """
+    return (spark.read.option("header", True).option("quote", '"').option("escape", '"').option("multiLine", True)
+            .option("inferSchema", False).csv(path))
+
+
+# Type -> how its values are written. Tried in this order; a value must also be in the type's range.
+INFERRED_TYPES = {"int": r"^[+-]?[0-9]+$", "bigint": r"^[+-]?[0-9]+$",
+                  "double": r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"}
+
+
+def column_profile(text: DataFrame) -> DataFrame:
+    """Type and completeness of every text column: position, column_name, type, filled, missing.
+
+    The type is the first of int, bigint and double that reads every filled value, else string, which is also the
+    type of a column without values. All columns are judged in one pass that keeps a few counts for each.
+    """
+    counts = [F.count(F.lit(1)).alias("rows")]
+    for i, name in enumerate(text.columns):
+        value = F.col(f"`{name}`")
+        counts.append(F.count_if(value != "").alias(f"filled_{i}"))
+        for kind, pattern in INFERRED_TYPES.items():
+            counts.append(F.count_if(value.rlike(pattern) & value.try_cast(kind).isNotNull()).alias(f"{kind}_{i}"))
+    columns = []
+    for i, name in enumerate(text.columns):
+        filled, found = F.col(f"filled_{i}"), F.lit("string")
+        for kind in reversed(INFERRED_TYPES):
+            found = F.when((filled > 0) & (F.col(f"{kind}_{i}") == filled), kind).otherwise(found)
+        columns.append(F.struct(F.lit(i + 1).alias("position"), F.lit(name).alias("column_name"), found.alias("type"),
+                                filled.alias("filled"), (F.col("rows") - filled).alias("missing")))
+    return text.agg(*counts).select(F.inline(F.array(*columns)))
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """CSV with a header and inferred column types (an extra pass over the data)."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+    """CSV with a header and the column types of :func:`column_profile`; empty fields are NULL."""
+    text = read_csv_text(spark, path)
+    types = {r["column_name"]: r["type"] for r in column_profile(text).collect()}  # one row for each column
+    return text.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).cast(types[c]).alias(c) for c in text.columns])
+
+
+def profile_csv_exports(spark: SparkSession, exports: dict[str, str]) -> DataFrame:
+    """Column profiles of several CSV exports, given as name -> path; ``source`` is the name."""
+    profiles = [column_profile(read_csv_text(spark, path)).select(F.lit(name).alias("source"), "*")
+                for name, path in exports.items()]
+    result = profiles[0]
+    for more in profiles[1:]:
+        result = result.unionByName(more)
+    return result
 
 
 def read_csv_permissive(spark: SparkSession, path: str, schema: StructType,
@@ -133,10 +175,16 @@ def export_json(df: DataFrame, path: str) -> None:
 
 
 def sql_query(spark: SparkSession, views: dict[str, DataFrame], text: str) -> DataFrame:
-    """Register ``views`` as temporary views and run SQL over them."""
+    """Run SQL over ``views``, given as name -> table; the caller's own views of these names stay as they are."""
+    earlier = {name: spark.table(name) for name in views if spark.catalog.tableExists(name)}
     for name, frame in views.items():
         frame.createOrReplaceTempView(name)
-    return spark.sql(text)
+    result = spark.sql(text)
+    for name in views:
+        spark.catalog.dropTempView(name)
+    for name, frame in earlier.items():
+        frame.createOrReplaceTempView(name)
+    return result
 
 
 def write_partitioned(df: DataFrame, base: str, ts_col: str, array_cols: Sequence[str] = ()) -> None:

@@ -26,6 +26,18 @@ def test_posts_scan_reads_only_needed_columns(spark, sf001):
     assert "selftext" not in read and "permalink" not in read
 
 
+@pytest.mark.parametrize("job", [reviews.product_review_stats, reviews.reviewer_stats, reviews.monthly_review_trend,
+                                 reviews.suspicion_summary])
+def test_review_reports_read_only_what_they_use(spark, sf001, job):
+    scans = [line for line in plan_text(job(spark, sf001)).split("\n") if "FileScan parquet" in line]
+    assert scans and not any(c in line for line in scans for c in ("ProfileName", "Helpfulness", "Summary"))
+
+
+@pytest.mark.parametrize("job", [forum.normalize_posts, forum.normalize_comments, forum.normalize_updates])
+def test_messages_are_parsed_once(spark, sf001, job):
+    assert job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
 @pytest.mark.parametrize("job", [commerce.user_metrics, commerce.product_performance, logs.parse_logs_tolerant,
                                  logs.log_overview, regional.geo_dedup_cities, reviews.product_review_stats])
 def test_native_jobs_run_no_python(spark, sf001, job):
