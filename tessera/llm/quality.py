@@ -28,7 +28,7 @@ from tessera.sources.tables import read_table
 DIGITS = b"0123456789"
 OWN_FEATURES = 8
 SAMPLE_DOCUMENTS = 3_000
-SAMPLE_LINES = 2_000  # a longer document is left out of the training sample
+SAMPLE_LINES = 2_000
 THRESHOLD = 0.3
 
 
@@ -172,9 +172,13 @@ def train_field(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarr
     return field
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LineField:
+def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS,
+                max_lines: int = SAMPLE_LINES) -> LineField:
     """Train on at most ``sample`` rows of ``labels`` (doc_id, quality), chosen by a hash of their id.
 
+    The sample is fitted in one place, so documents of ``max_lines`` lines or more are not part of it. They are
+    scored like all others.
+
     Without a labelled text of either kind every weight is 0, so all texts with a word score one half.
     """
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.max("quality").alias("good"))
@@ -187,7 +191,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMEN
 
     width = 2 + 2 * OWN_FEATURES
     rows = (texts.join(F.broadcast(chosen), "doc_id")
-            .where(F.length("text") - F.length(F.translate("text", "\n", "")) < SAMPLE_LINES)
+            .where(F.length("text") - F.length(F.translate("text", "\n", "")) < max_lines)
             .select("doc_id", "good", lines("text").alias("lines")).collect())
     rows = sorted((r for r in rows if r["lines"]), key=lambda r: r["doc_id"])
     documents = [np.frombuffer(r["lines"], dtype="<f4").reshape(-1, width).astype("float64") for r in rows]

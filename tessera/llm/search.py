@@ -24,7 +24,7 @@ from tessera.llm.grouping import whole_groups
 from tessera.operators.core import materialize
 from tessera.sources.tables import read_table
 
-PIVOTS = 8
+PIVOTS = 32
 QUERY_BLOCK = 1_024
 CANDIDATE_BLOCK = 16_384
 FIRST_STEP = 256
@@ -83,22 +83,17 @@ def best_in_block(query: np.ndarray, query_table: np.ndarray, own: int, k: int,
             now, left = left[order[:step]], left[order[step:]]
         else:
             now, left = left, left[:0]
-        best, scores = np.concatenate([best, now]), np.concatenate([scores, _products(vectors, now, query)])
+        best, scores = np.concatenate([best, now]), np.concatenate([scores, vectors[now] @ query])
         if len(best) > 2 * k:  # drop what is under the k-th score before sorting
             high = scores >= np.partition(scores, -k)[-k]
             best, scores = best[high], scores[high]
         order = np.lexsort((best, -scores))[:k]
-        best, scores, step = best[order], scores[order], step * 16
+        best, scores, step = best[order], scores[order], step * 2
         if len(best) == k:
             left = left[bounds[left] >= scores[-1]]
     return ids[best], scores.astype("int64")
 
 
-def _products(vectors: np.ndarray, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Inner products of some rows; for most of a block the plain product is cheaper than copying them out."""
-    return vectors[rows] @ query if 4 * len(rows) < len(vectors) else (vectors @ query)[rows]
-
-
 def top_k_search(queries: DataFrame, candidates: DataFrame, k: int, pivots: int = PIVOTS) -> DataFrame:
     """The k candidates with the highest inner product of every query: query_id, rank, vec_id, score.
 

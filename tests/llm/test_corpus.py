@@ -87,7 +87,10 @@ def test_repeated_strings_equal_brute_force(spark, monkeypatch, crowd):
     assert {r["doc_id"]: bytes(r["kept"]) for r in repeats.remove_repeats(docs).collect()} == expected
 
 
-def test_search_equals_brute_force(spark):
+@pytest.mark.parametrize("block", [search.CANDIDATE_BLOCK, 40])
+def test_search_equals_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(search, "CANDIDATE_BLOCK", block)
+    monkeypatch.setattr(search, "QUERY_BLOCK", 2 if block == 40 else search.QUERY_BLOCK)
     rng = random.Random(6)
     rows = [(i, [rng.randrange(-3, 4) for _ in range(4)]) for i in range(300)] + [(None, [9, 9, 9, 9]), (301, [5, 5])]
     vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
