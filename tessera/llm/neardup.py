@@ -1,11 +1,13 @@
 """Near duplicates by the Jaccard similarity of word n-grams.
 
 Texts with the same set of n-grams are one node. Each node has a MinHash
-signature, cut into the branches of a forest of prefix tries. Two nodes meet
-when they share a branch's prefix; prefixes start at full depth and are shortened
-until a pair at the threshold meets with the wanted probability. Pairs that meet
-are compared by signature, which leaves groups of nodes that may be similar, and
-within these groups every pair's similarity is computed exactly from the n-grams.
+signature, read from several starting places. Each place gives a trie, in which the
+nodes lie sorted by their values, so that those with a long common prefix are near
+each other. Nodes meet under their longest common prefixes first. Prefixes are then
+shortened value by value for all nodes that are not joined yet, until a pair at the
+threshold has met in some trie with the target recall. Nodes that meet are joined if
+their whole signatures are close, which leaves groups of nodes that may be similar,
+and within these groups every pair's similarity is computed exactly from the n-grams.
 
 No pair is ever written. A task compares the members of a group, or of a pair of
 blocks of a large group, and returns for each member its number of links and one
@@ -35,7 +37,7 @@ BLOCK = 1024
 
 @dataclass(frozen=True)
 class JoinSettings:
-    """What counts as similar, and the shape of the forest."""
+    """What counts as similar, and the shape of the forest: ``branches`` tries with prefixes of up to ``deepest`` values."""
 
     words: int = 5
     similarity: float = 0.8
@@ -45,7 +47,7 @@ class JoinSettings:
 
     @property
     def depth(self) -> int:
-        """The longest prefix under which a pair at the threshold meets with probability ``recall``."""
+        """Where shortening ends: the longest prefix under which a pair at the threshold meets with probability ``recall``."""
         depth = self.deepest
         while depth > 1 and 1 - (1 - self.similarity ** depth) ** self.branches < self.recall:
             depth -= 1
@@ -111,39 +113,67 @@ def _signed(rows: DataFrame, settings: JoinSettings) -> DataFrame:
         sign, "row long, unnamed boolean, doc_id long, gram_set binary, signature binary")
 
 
-def _linked(rows: pd.DataFrame, left: np.ndarray, right: np.ndarray) -> pd.DataFrame:
+def _linked(rows: pd.DataFrame, label: np.ndarray) -> pd.DataFrame:
     """One link per row that is not the first of its part."""
-    node, label = rows["node"].to_numpy(), forest(len(rows), left, right)
+    node = rows["node"].to_numpy()
     moved = np.flatnonzero((label != np.arange(len(rows))) & (node != node[label]))
     return pd.DataFrame({"a": node[moved], "b": node[label[moved]]})
 
 
+def common_prefixes(keys: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """For sorted rows of ``keys``: how many first values each row shares with the next one of its group."""
+    same = np.logical_and.accumulate(keys[1:] == keys[:-1], axis=1).sum(axis=1)
+    return np.where(group[1:] == group[:-1], same, 0)
+
+
+def joined_in_trie(values: np.ndarray, shared: np.ndarray, own: np.ndarray, across: np.ndarray,
+                   settings: JoinSettings) -> np.ndarray:
+    """The part of each row of a sorted trie, named by its first row; rows with close signatures are in one part.
+
+    ``shared`` holds the common prefixes of neighbours. A pair is compared once, under its longest common
+    prefix, and not at all if longer prefixes have joined its rows already. Where ``across`` is set, only
+    rows of different ``own`` blocks are compared.
+    """
+    n, left, right = len(values), np.zeros(0, int), np.zeros(0, int)
+    label = np.arange(n)
+    for depth in range(settings.deepest, settings.depth - 1, -1):
+        at, prefix, step = np.arange(n), np.full(n, settings.deepest), 0
+        while len(at):
+            step += 1
+            inside = at + step < n
+            at, prefix = at[inside], prefix[inside]
+            prefix = np.minimum(prefix, shared[at + step - 1])
+            at, prefix = at[prefix >= depth], prefix[prefix >= depth]
+            new = at[(prefix == depth) & (label[at] != label[at + step]) & (~across[at] | (own[at] != own[at + step]))]
+            new = new[(values[new] == values[new + step]).sum(axis=1) >= settings.least_matches]
+            left, right = np.append(left, new), np.append(right, new + step)
+        label = forest(n, left, right)
+    return label
+
+
 def _possible_links(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Links (a, b) that join all nodes whose signatures are close and meet in a branch of the forest."""
+    """Links (a, b) that join all nodes whose signatures are close and meet in a trie of the forest."""
     width = 4 * settings.depth
     prefixes = F.array(*[F.xxhash64(F.lit(b), F.substring("signature", b * width + 1, width))
                          for b in range(settings.branches)])
-    met = nodes.select("node", F.explode(prefixes).alias("prefix"))
+    met = nodes.select("node", F.posexplode(prefixes).alias("branch", "prefix"))
     crowded = met.groupBy("prefix").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     members = materialize(in_block_pairs(met.join(crowded, "prefix"), "prefix", "members", "node", BLOCK), "forest")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, group in whole_groups(batches, ["prefix", "low", "high"]):
             values = np.frombuffer(b"".join(rows["signature"]), dtype="<u4").reshape(len(rows), -1)
-            own, across = rows["own"].to_numpy(), (rows["low"] != rows["high"]).to_numpy()
-            at, step, found = np.arange(len(rows)), 0, []
-            while len(at):
-                step += 1
-                at = at[at + step < len(rows)]
-                at = at[group[at] == group[at + step]]
-                new = at[~across[at] | (own[at] != own[at + step])]
-                close = (values[new] == values[new + step]).sum(axis=1) >= settings.least_matches
-                found.append((new[close], new[close] + step))
-            yield _linked(rows, *map(np.concatenate, zip(*found)))
+            places = rows["branch"].to_numpy()[:, None] * settings.depth + np.arange(settings.deepest)
+            keys = np.take_along_axis(values, places % settings.hashes, axis=1)
+            order = np.lexsort((*keys.T[::-1], group))
+            rows = rows.iloc[order]
+            yield _linked(rows, joined_in_trie(
+                values[order], common_prefixes(keys[order], group[order]), rows["own"].to_numpy(),
+                (rows["low"] != rows["high"]).to_numpy(), settings))
 
     signed = members.join(nodes.select("node", "signature"), "node")
-    return (signed.repartition("prefix", "low", "high").sortWithinPartitions("prefix", "low", "high", "node")
-            .select("prefix", "low", "high", "own", "node", "signature").mapInPandas(compare, "a long, b long"))
+    return (signed.repartition("prefix", "low", "high").sortWithinPartitions("prefix", "low", "high")
+            .select("prefix", "low", "high", "own", "branch", "node", "signature").mapInPandas(compare, "a long, b long"))
 
 
 def similar_pairs(sets: list[np.ndarray], own: np.ndarray, across: bool, similarity: float) -> tuple[np.ndarray, np.ndarray]:

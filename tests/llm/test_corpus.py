@@ -45,6 +45,22 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     assert {r["doc_id"] for r in neardup.keep_one_per_class(docs.union(docs)).collect()} == set(label.tolist())
 
 
+def test_sorted_tries_join_what_all_pairs_join():
+    settings, rng = neardup.JoinSettings(), np.random.default_rng(3)
+    values = np.repeat(rng.integers(0, 2**32, (12, settings.hashes), dtype="uint32"), 25, axis=0)
+    changed = rng.random(values.shape) < rng.choice([0.02, 0.1, 0.3], (len(values), 1))
+    values[changed] = rng.integers(0, 2**32, changed.sum(), dtype="uint32")
+    values = values[np.lexsort(values.T[::-1])]
+    shared = neardup.common_prefixes(values[:, :settings.deepest], np.zeros(len(values)))
+    left, right = np.triu_indices(len(values), 1)
+    met = (values[left, :settings.depth] == values[right, :settings.depth]).all(axis=1)
+    close = (values[left] == values[right]).sum(axis=1) >= settings.least_matches
+    wanted = grouping.forest(len(values), left[met & close], right[met & close])
+    one_block = np.zeros(len(values), dtype=bool)
+    got = neardup.joined_in_trie(values, shared, one_block, one_block, settings)
+    assert got.tolist() == wanted.tolist() and 12 <= len(set(got.tolist())) < len(values)
+
+
 def test_near_duplicates_without_ids_are_found(spark):
     text = [" ".join(f"{name}{i}" for i in range(100)) for name in "abc"]
     large = 2**60 + 1
