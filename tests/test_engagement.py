@@ -29,6 +29,26 @@ def test_features_carry_the_discovered_topics(spark, sf0001):
     assert features == topics and len(set(topics.values())) > 1
 
 
+def test_engagement_report_has_ten_rows(spark, sf0001):
+    report = {(r["model"], r["metric"]): r["value"]
+              for r in engagement.forum_engagement_metrics(spark, sf0001, SMALL).collect()}
+    assert list(report) == [(t, m) for t, (_, metrics) in engagement.ENGAGEMENT_REPORT.items() for m in metrics]
+    assert len(report) == 10
+    for target in ("T1_popularity", "T4_emotion"):
+        assert all(v is None or 0 <= v <= 1 for v in (report[target, "accuracy"], report[target, "f1"]))
+    for target in ("T2_score", "T3_comments"):
+        assert report[target, "rmse"] >= report[target, "mae"] >= 0 and report[target, "r2"] <= 1
+
+
+def test_report_is_null_where_nothing_was_measured():
+    counts = [("updated_score:gradient_boosting", m, v) for m, v in (("rmse", 2.0), ("mae", 1.0), ("r2", None))]
+    tried = [("popularity:a", "accuracy", 0.5), ("popularity:a", "f1", 0.4), ("popularity:b", "accuracy", 0.7),
+             ("popularity:b", "f1", 0.3), ("popularity:a", "best_weighted_f1", 0.4)]
+    rows = engagement.report_rows({"popularity": (tried, None), "score": (counts, None), "comments": (counts, None),
+                                   "emotion": ([("emotion", "skipped_single_class", 1.0)], None)})
+    assert [v for _, _, v in rows] == [0.5, 0.4, 2.0, 1.0, None, 2.0, 1.0, None, None, None]
+
+
 def test_evaluated_models_are_saved(spark, sf0001):
     out = tempfile.mkdtemp(prefix="tessera-engagement-")
     metrics = engagement.train_engagement(spark, sf0001, SMALL, out=out)
