@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numeric import ratio_or_zero
 from tessera.functions.time import utc_date, utc_wallclock
-from tessera.operators.core import global_ntile, top_k, with_scalar, zero_filled_pivot
+from tessera.operators.core import global_ntile, group_medians, top_k, with_scalar, zero_filled_pivot
 
 EVENT_TYPES = ["cart", "purchase", "view"]
 
@@ -370,3 +370,66 @@ def products_bought_together(clean: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         pairs = pairs.join(totals.toDF(f"product_{side}", f"sessions_{side}"), f"product_{side}")
     return pairs.select("product_a", "product_b", "sessions", "sessions_a", "sessions_b")
+
+
+def average_hourly_sales(clean: DataFrame) -> DataFrame:
+    """Revenue and purchases of an average day in each UTC hour, 0 to 23.
+
+    The days run from the first event's date to the last one's, days without sales
+    included. No rows without events.
+    """
+    day, bought = utc_date(F.col("event_time")), is_type("purchase")
+    hours = clean.where(F.col("event_time").isNotNull()).groupBy("hour").agg(
+        F.coalesce(F.sum(F.when(bought, F.col("price").cast("double"))), F.lit(0.0)).alias("revenue"),
+        F.count_if(bought).alias("purchases"), F.min(day).alias("first"), F.max(day).alias("last"))
+    # At most 24 rows are left, which fit into one map; so the events are read once.
+    whole = hours.agg(
+        F.map_from_entries(F.collect_list(F.struct("hour", F.struct("revenue", "purchases")))).alias("sales"),
+        (F.datediff(F.max("last"), F.min("first")) + 1).alias("days")).where("days is not null")
+    sold = F.try_element_at("sales", F.col("hour"))
+    return whole.select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")).select(
+        "hour", (F.coalesce(sold["revenue"], F.lit(0.0)) / F.col("days")).alias("mean_revenue"),
+        (F.coalesce(sold["purchases"], F.lit(0)) / F.col("days")).alias("mean_purchases"))
+
+
+def time_to_purchase(clean: DataFrame) -> DataFrame:
+    """Per main category: purchases, those whose buyer had viewed the product before, and the median hours in between.
+
+    The first view of a user and product counts, in whatever session it was. Views
+    shrink to one row per user and product before they meet the purchases.
+    """
+    first = clean.where(is_type("view")).groupBy("user_id", "product_id").agg(F.min("event_time").alias("first_view"))
+    waited = F.unix_micros("event_time") - F.unix_micros("first_view")
+    bought = clean.where(is_type("purchase")).join(first, ["user_id", "product_id"], "left").select(
+        "main_category", F.when(waited >= 0, waited / F.lit(3_600_000_000.0)).alias("hours"))
+    totals = bought.groupBy("main_category").agg(F.count(F.lit(1)).alias("purchases"), F.count("hours").alias("viewed_first"))
+    medians = group_medians(bought, ["main_category"], "hours").withColumnRenamed("main_category", "_category")
+    return totals.join(medians, F.col("main_category").eqNullSafe(F.col("_category")), "left").select(
+        "main_category", "purchases", "viewed_first", F.col("median").alias("median_hours"))
+
+
+def churn_examples(clean: DataFrame, cutoff: str) -> DataFrame:
+    """Users seen before ``cutoff``: whether they stayed away from then on, and what they did before.
+
+    The features do not depend on the order of events, and sums of prices are exact,
+    so users with the same past have the same features.
+    """
+    end = F.lit(cutoff).cast("timestamp")
+    before, time = F.col("event_time") < end, F.unix_micros("event_time")
+
+    def past(value) -> F.Column:
+        return F.when(before, value)
+
+    def days(since: F.Column) -> F.Column:
+        return (F.unix_micros(end) - since) / F.lit(86_400_000_000.0)
+
+    counts = {name: F.count_if(before & is_type(name)) for name in EVENT_TYPES}
+    spent = F.sum(past(F.when(is_type("purchase"), F.col("price").cast("decimal(18,2)"))))
+    return clean.groupBy("user_id").agg(
+        F.count_if(~before).alias("later"), F.count_if(before).alias("earlier"),
+        *[F.log1p(n.cast("double")).alias(name) for name, n in counts.items()],
+        F.log1p(F.coalesce(spent, F.lit(0)).cast("double")).alias("spent"),
+        F.log1p(F.count_distinct(past(F.col("product_id"))).cast("double")).alias("products"),
+        F.count_distinct(past(utc_date(F.col("event_time")))).cast("double").alias("active_days"),
+        days(F.max(past(time))).alias("days_since_last"), days(F.min(past(time))).alias("days_since_first"),
+    ).where("earlier > 0").withColumn("churned", F.col("later") == 0).drop("earlier", "later")

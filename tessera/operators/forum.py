@@ -13,10 +13,13 @@ The same functions serve the batch table and the streaming source.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.time import utc_date
+from tessera.functions.time import utc_date, utc_wallclock
 from tessera.operators.core import materialize
 from tessera.functions.text import clean_forum_text
 from tessera.functions.time import iso_utc
@@ -476,3 +479,73 @@ def keyword_trends(posts: DataFrame, comments: DataFrame) -> DataFrame:
     mentions = held.groupBy("day", "word").agg(F.count(F.lit(1)).alias("mentions"))
     return mentions.join(totals, F.col("day").eqNullSafe(F.col("_day"))).select(
         "day", "word", "mentions", (F.col("mentions") / F.col("documents")).alias("share"))
+
+
+def author_activity(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """How much, where and when each author posts and comments; deleted authors are left out.
+
+    Records landed twice count once. Contributions without a readable time count
+    everywhere but in ``active_days`` and ``busiest_hour``. Ties go to the first
+    community by name and to the earlier hour.
+    """
+    when = utc_wallclock(F.try_to_timestamp(F.col("created_utc")))
+    fields = ["id", "author", F.col("subreddit_normalized").alias("community"), F.to_date(when).alias("day"), F.hour(when).alias("hour")]
+    made = posts.select(F.lit("post").alias("kind"), *fields).unionByName(comments.select(F.lit("comment").alias("kind"), *fields)) \
+        .where(F.col("author") != "[deleted]").distinct()
+
+    def busiest(col: str, name: str) -> DataFrame:
+        sizes = made.where(F.col(col).isNotNull()).groupBy("author", col).agg(F.count_distinct("kind", "id").alias("n"))
+        return sizes.groupBy("author").agg(F.min_by(col, F.struct(-F.col("n"), F.col(col))).alias(name))
+
+    totals = made.groupBy("author").agg(
+        F.count_distinct(F.when(F.col("kind") == "post", F.col("id"))).alias("posts"),
+        F.count_distinct(F.when(F.col("kind") == "comment", F.col("id"))).alias("comments"),
+        F.count_distinct("community").alias("communities"), F.count_distinct("day").alias("active_days"))
+    return totals.join(busiest("community", "main_community"), "author", "left").join(busiest("hour", "busiest_hour"), "author", "left") \
+        .select("author", "posts", "comments", "communities", "main_community", "active_days", "busiest_hour")
+
+
+CORRELATED = ["image_count", "num_comments", "score", "text_length", "title_length", "updated_num_comments", "updated_score",
+              "upvote_ratio"]
+
+
+def engagement_correlations(posts: DataFrame, updates: DataFrame) -> DataFrame:
+    """Pearson correlation of every two measures of a post and its latest snapshot.
+
+    Posts landed twice with the same measures count once. A pair uses the posts that
+    have both measures; NaN counts as missing. The correlation is NULL for fewer
+    than two posts or a measure that never changes.
+    """
+    latest = latest_snapshots(updates.select("id", "updated_at", "updated_score", "updated_num_comments"))
+    examples = posts.select("id", "score", "num_comments", "upvote_ratio", "image_count", F.length("title").alias("title_length"),
+                            F.length("selftext").alias("text_length")).join(latest, "id", "left")
+    filled = [F.nullif(F.col(c).cast("double"), F.lit(float("nan"))).alias(c) for c in CORRELATED]
+    pairs = [(a, b) for i, a in enumerate(CORRELATED) for b in CORRELATED[i + 1:]]
+    both = examples.select("id", *filled).distinct().select(F.explode(F.array(*[
+        F.struct(F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"), F.col(a).alias("a"), F.col(b).alias("b"))
+        for a, b in pairs])).alias("pair")).select("pair.*").where("a is not null and b is not null")
+    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    found = both.groupBy("measure_a", "measure_b").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("a", "b")))).alias("correlation"))
+    return posts.sparkSession.createDataFrame(pairs, "measure_a string, measure_b string").join(
+        found, ["measure_a", "measure_b"], "left").fillna(0, ["posts"])
+
+
+def reaction_emotions(comments: DataFrame, model: Callable[[pd.Series], pd.Series]) -> DataFrame:
+    """The emotion that most comments of a post show; ties go to the first by name.
+
+    ``model`` names the emotion of each text of a batch. It gets every distinct
+    comment once, in lower case and without URLs.
+    """
+    @F.pandas_udf("string")
+    def emotion(texts: pd.Series) -> pd.Series:
+        return model(texts)
+
+    text = F.lower(F.regexp_replace(F.coalesce("body", F.lit("")), r"https?://\S*", ""))
+    shown = comments.select("post_id", "id", text.alias("text")).distinct().select("post_id", "id", emotion("text").alias("emotion"))
+    sizes = shown.groupBy("post_id", "emotion").agg(F.count_distinct("id").alias("n"))
+    top = sizes.groupBy("post_id").agg(F.min(F.struct((-F.col("n")).alias("less"), "emotion")).alias("top"))
+    totals = comments.groupBy(F.col("post_id").alias("_post")).agg(F.count_distinct("id").alias("comments"))
+    return top.join(totals, F.col("post_id").eqNullSafe(F.col("_post"))).select(
+        "post_id", "comments", F.col("top.emotion").alias("dominant_emotion"), (-F.col("top.less")).alias("emotion_comments"))

@@ -138,3 +138,12 @@ def report_counts(tolerant: DataFrame) -> DataFrame:
 def top_keys(parsed: DataFrame, key: str, k: int) -> DataFrame:
     per = counts_by(parsed, [key])
     return top_k(per, [F.col("lines").desc(), F.col(key).asc()], k)
+
+
+def message_patterns(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Strictly parsed lines per tag and message, where messages that differ only in their numbers are one pattern."""
+    message = F.regexp_replace(F.regexp_replace(F.col(value), STRICT_PATTERN, ""), "[0-9]+", "#")
+    named = parse_strict(lines.withColumn("pattern", F.regexp_replace(message, r"^[ \t-\r]+|[ \t-\r]+\z", "")), value)
+    return named.groupBy("tag", "pattern").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("level") == "E").alias("errors"),
+        F.min("line_id").alias("first_line"), F.max("line_id").alias("last_line"))

@@ -7,11 +7,15 @@ window, so a crowded cell is merged map-side and never gathered on one task.
 
 from __future__ import annotations
 
+from itertools import product
+from math import pi, sin, sqrt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import round_half_up
-from tessera.operators.core import histogram, top_k, value_shares
+from tessera.operators.components import connected_components
+from tessera.operators.core import histogram, materialize, top_k, value_shares
 
 CITY_COLUMNS = ["country", "city", "accent_city", "region", "population", "latitude", "longitude"]
 # Risk levels of a rate per 100,000: below 5, below 10, below 20, above.
@@ -100,6 +104,67 @@ def geo_dedup(valid: DataFrame, lat: str = "latitude", lon: str = "longitude", w
     return kept.unionByName(loose)
 
 
+EARTH_KM = 6371.0
+
+
+def _within(a: F.Column, b: F.Column, reach: float) -> F.Column:
+    """Whether two points (x, y, z) are at most ``reach`` apart."""
+    return sum((a[c] - b[c]) * (a[c] - b[c]) for c in "xyz") <= reach * reach
+
+
+def agglomerations(cities: DataFrame, max_km: float = 10.0) -> DataFrame:
+    """Urban areas: cities joined by steps of at most ``max_km``, each named by its most populous row.
+
+    Only rows with a population and coordinates count. ``places`` counts the area's
+    distinct cities by country and name, and ``population`` adds the largest figure
+    of each.
+
+    Positions are points of a unit sphere in a grid of cubes, so neither the poles
+    nor the date line are special. Points of one cube are always neighbours, which
+    leaves the cubes to be joined. First two near cubes are compared by their
+    outermost points alone. That joins crowded regions, and all points are compared
+    only between cubes that are still apart.
+    """
+    reach = 2 * sin(min(max_km / EARTH_KM, pi) / 2)
+    side = reach / sqrt(3) * (1 - 1e-9)
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    point = F.struct((F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z"))
+    cube = F.struct(*[F.floor(F.col("point")[c] / side).alias(c) for c in "xyz"])
+    placed = cities.where("population > 0 and latitude is not null and longitude is not null").select(
+        "country", "city", "population", "latitude", "longitude", point.alias("point")).withColumn("cube", cube)
+    outer = [pick("point", F.col("point")[c]) for c in "xyz" for pick in (F.min_by, F.max_by)]
+    cubes = materialize(placed.groupBy("cube").agg(F.array_distinct(F.array(*outer)).alias("outer")).withColumn(
+        "node", F.monotonically_increasing_id()), "cubes")
+
+    steps = F.array(*[F.struct(*[F.lit(n).alias(c) for n, c in zip(step, "xyz")])
+                      for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)])
+    beside = F.struct(*[(F.col("cube")[c] + F.col("step")[c]).alias(c) for c in "xyz"])
+    near = materialize(cubes.select(F.col("node").alias("a"), F.col("outer").alias("outer_a"), "cube", F.explode(steps).alias("step"))
+                       .withColumn("cube", beside).join(cubes.withColumnRenamed("node", "b"), "cube")
+                       .select("a", "b", F.exists("outer_a", lambda p: F.exists("outer", lambda q: _within(p, q, reach))).alias("joined")),
+                       "near-cubes")
+    joined = near.where("joined").select("a", "b")
+    areas = connected_components(joined)
+
+    def area_of(end: str) -> DataFrame:
+        return areas.select(F.col("node").alias(end), F.col("component").alias(f"area_{end}"))
+
+    apart = near.where("not joined").join(area_of("a"), "a", "left").join(area_of("b"), "b", "left").where(
+        "not area_a <=> area_b or area_a is null").select("a", "b")
+    points = placed.select("cube", "point").distinct().join(cubes.select("cube", "node"), "cube")
+    late = apart.join(points.select(F.col("node").alias("a"), F.col("point").alias("p")), "a").join(
+        points.select(F.col("node").alias("b"), F.col("point").alias("q")), "b").where(
+        _within(F.col("p"), F.col("q"), reach)).select("a", "b").distinct()
+    areas = connected_components(joined.unionByName(late))
+
+    largest = F.min(F.struct((-F.col("population")).alias("less"), "country", "city", "latitude", "longitude")).alias("main")
+    named = placed.join(cubes.select("cube", "node"), "cube").join(areas, "node", "left").groupBy(
+        F.coalesce("component", "node").alias("area"), "country", "city").agg(F.max("population").alias("population"), largest)
+    return named.groupBy("area").agg(
+        F.min("main").alias("main"), F.count(F.lit(1)).alias("places"), F.sum("population").alias("population")).select(
+        *[f"main.{c}" for c in ("country", "city", "latitude", "longitude")], "places", "population")
+
+
 # ------------------------------------------------------------------ country rates
 
 def rename_rates(rates: DataFrame) -> DataFrame:

@@ -393,3 +393,31 @@ p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS s
       FROM b x JOIN b y ON x.user_session = y.user_session AND x.product_id < y.product_id GROUP BY ALL)
 SELECT product_a, product_b, sessions, ta.n AS sessions_a, tb.n AS sessions_b
 FROM p JOIN t ta ON ta.product_id = product_a JOIN t tb ON tb.product_id = product_b"""
+
+
+def average_hourly_sales(spark, base):
+    """Sales of an average day by hour, for planning staff and campaigns."""
+    return C.average_hourly_sales(load_clean(spark, base))
+
+
+AVERAGE_HOURLY_SALES_SQL = f"""WITH {CLEAN_EVENTS_CTE},
+span AS (SELECT max(d) - min(d) + 1 AS days FROM clean)
+SELECT CAST(h AS INT) AS hour,
+       coalesce((SELECT sum(CAST(price AS DOUBLE)) FROM clean WHERE event_type = 'purchase' AND clean.hour = h), 0) / days
+         AS mean_revenue,
+       (SELECT count(*) FROM clean WHERE event_type = 'purchase' AND clean.hour = h) / days AS mean_purchases
+FROM span, range(24) r(h) WHERE days IS NOT NULL"""
+
+
+def time_to_purchase(spark, base):
+    """How long buyers take from first viewing a product to buying it."""
+    return C.time_to_purchase(load_clean(spark, base))
+
+
+TIME_TO_PURCHASE_SQL = f"""WITH {CLEAN_EVENTS_CTE},
+viewed AS (SELECT user_id, product_id, min(event_time) AS first_view FROM clean WHERE event_type = 'view' GROUP BY ALL),
+bought AS (
+  SELECT main_category, CASE WHEN first_view <= event_time THEN (epoch_us(event_time) - epoch_us(first_view)) / 3.6e9 END AS hours
+  FROM clean LEFT JOIN viewed USING (user_id, product_id) WHERE event_type = 'purchase')
+SELECT main_category, count(*) AS purchases, count(hours) AS viewed_first, median(hours) AS median_hours
+FROM bought GROUP BY main_category"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.scorers import reaction_model
 from tessera.functions.text import clean_forum_text as clean_text_expr
 from tessera.operators import forum as Fo
 from tessera.session import scratch_path
@@ -308,3 +309,83 @@ t AS (
 SELECT root_id, post_id, count(*) AS comments, max(level) AS max_level,
        count(DISTINCT CASE WHEN author <> '[deleted]' THEN author END) AS authors
 FROM t GROUP BY root_id, post_id"""
+
+
+def author_activity(spark, base):
+    """How much, where and when every author contributes."""
+    return Fo.author_activity(read_table(spark, base, "forum_posts"), read_table(spark, base, "forum_comments"))
+
+
+AUTHOR_ACTIVITY_SQL = """
+WITH made AS (
+  SELECT DISTINCT kind, id, author, community, CAST(t AS DATE) AS day, CAST(hour(t) AS INT) AS hour FROM (
+    SELECT 'p' AS kind, id, author, subreddit_normalized AS community, TRY_CAST(created_utc AS TIMESTAMPTZ) AS t FROM forum_posts
+    UNION ALL SELECT 'c', id, author, subreddit_normalized, TRY_CAST(created_utc AS TIMESTAMPTZ) FROM forum_comments)
+  WHERE author <> '[deleted]'),
+places AS (
+  SELECT author, community FROM made WHERE community IS NOT NULL GROUP BY author, community
+  QUALIFY row_number() OVER (PARTITION BY author ORDER BY count(DISTINCT (kind, id)) DESC, community) = 1),
+hours AS (
+  SELECT author, hour FROM made WHERE hour IS NOT NULL GROUP BY author, hour
+  QUALIFY row_number() OVER (PARTITION BY author ORDER BY count(DISTINCT (kind, id)) DESC, hour) = 1)
+SELECT author, count(DISTINCT CASE WHEN kind = 'p' THEN id END) AS posts, count(DISTINCT CASE WHEN kind = 'c' THEN id END) AS comments,
+       count(DISTINCT made.community) AS communities, any_value(places.community) AS main_community,
+       count(DISTINCT day) AS active_days, any_value(hours.hour) AS busiest_hour
+FROM made LEFT JOIN places USING (author) LEFT JOIN hours USING (author) GROUP BY author"""
+
+
+def engagement_correlations(spark, base):
+    """What goes along with a high score or many comments."""
+    return Fo.engagement_correlations(read_table(spark, base, "forum_posts"), read_table(spark, base, "post_updates"))
+
+
+ENGAGEMENT_CORRELATIONS_SQL = """
+WITH latest AS (
+  SELECT * FROM post_updates
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, updated_score DESC NULLS LAST,
+                                                   updated_num_comments DESC NULLS LAST) = 1),
+examples AS (
+  SELECT DISTINCT p.id, score, num_comments, upvote_ratio, image_count, length(title) AS title_length,
+         length(selftext) AS text_length, updated_score, updated_num_comments
+  FROM forum_posts p LEFT JOIN latest USING (id)),
+numbered AS (SELECT row_number() OVER () AS example, * EXCLUDE (id) FROM examples),
+long AS (
+  SELECT example, unnest([
+    {'measure': 'image_count', 'x': image_count::DOUBLE}, {'measure': 'num_comments', 'x': num_comments::DOUBLE},
+    {'measure': 'score', 'x': score::DOUBLE}, {'measure': 'text_length', 'x': text_length::DOUBLE},
+    {'measure': 'title_length', 'x': title_length::DOUBLE}, {'measure': 'updated_num_comments', 'x': updated_num_comments::DOUBLE},
+    {'measure': 'updated_score', 'x': updated_score::DOUBLE}, {'measure': 'upvote_ratio', 'x': upvote_ratio::DOUBLE}], recursive := true)
+  FROM numbered),
+filled AS (SELECT example, measure, CASE WHEN NOT isnan(x) THEN x END AS x FROM long),
+pairs AS (
+  SELECT a.measure AS measure_a, b.measure AS measure_b, a.x AS x, b.x AS y
+  FROM filled a JOIN filled b ON a.example = b.example AND a.measure < b.measure)
+SELECT measure_a, measure_b, count(*) FILTER (x IS NOT NULL AND y IS NOT NULL) AS posts,
+       CASE WHEN min(x) FILTER (y IS NOT NULL) < max(x) FILTER (y IS NOT NULL)
+             AND min(y) FILTER (x IS NOT NULL) < max(y) FILTER (x IS NOT NULL) THEN corr(x, y) END AS correlation
+FROM pairs GROUP BY ALL"""
+
+
+def post_reaction_emotions(spark, base, model=reaction_model):
+    """The emotion that dominates the comments of each post; ``model`` names the emotion of each text of a batch."""
+    return Fo.reaction_emotions(read_table(spark, base, "forum_comments"), model)
+
+
+POST_REACTION_EMOTIONS_SQL = r"""
+WITH texts AS (SELECT post_id, id, lower(regexp_replace(coalesce(body, ''), 'https?://\S*', '', 'g')) AS t FROM forum_comments),
+points AS (
+  SELECT post_id, id, unnest([
+    {'e': 'anger', 'n': contains(t, 'hate')::INT + contains(t, 'stupid')::INT},
+    {'e': 'disgust', 'n': contains(t, 'awful')::INT + contains(t, 'stale')::INT},
+    {'e': 'fear', 'n': contains(t, 'fear')::INT + contains(t, 'worst')::INT},
+    {'e': 'joy', 'n': contains(t, 'love')::INT + contains(t, 'happy')::INT},
+    {'e': 'sadness', 'n': contains(t, 'pain')::INT + contains(t, 'disappointed')::INT},
+    {'e': 'surprise', 'n': contains(t, 'amazing')::INT + contains(t, 'wonderful')::INT},
+    {'e': 'neutral', 'n': 0}]) AS p, row_number() OVER () AS r
+  FROM texts),
+shown AS (SELECT post_id, id, p.e AS e FROM points QUALIFY row_number() OVER (PARTITION BY r ORDER BY p.n DESC, p.n = 0 AND p.e <> 'neutral', p.e) = 1),
+sizes AS (SELECT post_id, e, count(DISTINCT id) AS n FROM shown GROUP BY ALL),
+totals AS (SELECT post_id, count(DISTINCT id) AS comments FROM forum_comments GROUP BY ALL)
+SELECT s.post_id, comments, e AS dominant_emotion, n AS emotion_comments
+FROM sizes s JOIN totals t ON s.post_id IS NOT DISTINCT FROM t.post_id
+QUALIFY row_number() OVER (PARTITION BY s.post_id ORDER BY n DESC, e) = 1"""

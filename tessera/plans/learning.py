@@ -359,3 +359,44 @@ def recommender_tuning(spark, base, ranks=(5, 10, 20), regularizations=(0.01, 0.
     return spark.createDataFrame(
         [(rank, reg, m["rmse"], m["mae"], m["r2"], m["rows"], model is best[2]) for (_, rank, reg), m, model in tried],
         "rank int, reg double, rmse double, mae double, r2 double, test_ratings bigint, is_best boolean")
+
+
+CHURN_FEATURES = [*C.EVENT_TYPES, "spent", "products", "active_days", "days_since_last", "days_since_first"]
+
+
+def churn_forecast(spark, base, cutoff: str = "2025-11-01 00:00:00+00:00", test: float = 0.2):
+    """Probability that a user seen before ``cutoff`` does not come back, learned from the users not held out.
+
+    Probabilities are rounded to six digits, so that reruns agree. If all training
+    users share one outcome, that outcome is certain for everyone.
+    """
+    users = materialize(C.churn_examples(C.clean_events(read_table(spark, base, "click_events")), cutoff).withColumn(
+        "in_training", ML.hash_fraction(["user_id"]) >= test), "churn-examples")
+    label = F.col("churned").cast("double")
+    train = users.where("in_training")
+    lowest, highest = train.agg(F.min(label), F.max(label)).first()
+    if lowest == highest:
+        scored = users.withColumn("churn_probability", F.lit(lowest or 0.0))
+    else:
+        model = ML.fit_pipeline([ML.assemble(CHURN_FEATURES), LogisticRegression(regParam=1e-4, maxIter=100)],
+                                train.withColumn("label", label))
+        scored = model.transform(users).withColumn("churn_probability", F.round(vector_to_array("probability")[1], 6))
+    return scored.select("user_id", "churned", "in_training", "churn_probability")
+
+
+def churn_forecast_quality(spark, base):
+    """How good the churn forecast is on the users held out, beside those it learned from.
+
+    ``auc`` is NULL where all users share one outcome; ``brier`` is the mean squared error.
+    """
+    scored = materialize(churn_forecast(spark, base), "churn-forecast")
+    label, p = F.col("churned").cast("double"), F.col("churn_probability")
+    auc = {}
+    for side in (True, False):
+        part = scored.where(F.col("in_training") == side).select(label.alias("label"), p.alias("score"))
+        both = part.agg(F.count_distinct("label")).first()[0] == 2
+        auc[side] = ML.binary_auc(part, raw="score") if both else None
+    aucs = F.when(F.col("in_training"), F.lit(auc[True])).otherwise(F.lit(auc[False])).cast("double")
+    return scored.groupBy("in_training").agg(
+        F.count(F.lit(1)).alias("users"), F.avg(label).alias("churned_share"), F.avg(p).alias("mean_probability"),
+        F.avg((p - label) * (p - label)).alias("brier")).withColumn("auc", aucs)

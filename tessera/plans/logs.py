@@ -202,3 +202,18 @@ LOG_COUNTS_BY_HOUR_LEVEL_SQL = f"WITH {STRICT_CTE} SELECT hour, level, count(*)
 
 LOG_COUNTS_BY_CALENDAR_HOUR_SQL = f"""WITH {POSITIONAL_CTE}
 SELECT substr(minute_ts, 1, 13) AS hour_ts, count(*) AS lines FROM pos WHERE minute_ts IS NOT NULL GROUP BY 1"""
+
+
+def log_message_patterns(spark, base):
+    """The messages that flood the log, with their numbers left out."""
+    return L.message_patterns(read_table(spark, base, "log_lines"))
+
+
+LOG_MESSAGE_PATTERNS_SQL = rf"""WITH {STRICT_CTE},
+texts AS (
+  SELECT line_id, regexp_replace(regexp_replace(regexp_replace(value,
+    '^\d{{2}}-\d{{2}}\s+\d{{2}}:\d{{2}}:\d{{2}}\.\d{{3}}\s+\d+\s+\d+\s+[IWDEV]\s+[^:]+:', ''), '[0-9]+', '#', 'g'),
+    '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS pattern
+  FROM log_lines)
+SELECT tag, pattern, count(*) AS lines, count(*) FILTER (level = 'E') AS errors, min(line_id) AS first_line, max(line_id) AS last_line
+FROM strict JOIN texts USING (line_id) GROUP BY tag, pattern"""

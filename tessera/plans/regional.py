@@ -270,3 +270,8 @@ def tree_register_intake(spark, src: str, dst: str):
                                 "genus": F.coalesce("genus", F.lit("Autres"))})
     typed.write.mode("overwrite").parquet(dst)
     return spark.read.parquet(dst)
+
+
+def city_agglomerations(spark, base, max_km: float = 10.0):
+    """Urban areas across grids and borders, with their total population."""
+    return G.agglomerations(read_table(spark, base, "world_cities"), max_km)
