@@ -1,4 +1,4 @@
-"""Urban areas against a comparison of all pairs, and the churn forecast on a planted pattern."""
+"""Urban areas against a comparison of all pairs, the churn forecast on a planted pattern, and a caller's emotion model."""
 
 from __future__ import annotations
 
@@ -6,10 +6,13 @@ import math
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import forum as Fo
 from tessera.operators import regional as G
+from tessera.operators.components import connected_components
 from tessera.plans import learning, regional
 from tessera.sources.tables import read_table
 
@@ -91,3 +94,20 @@ def test_one_outcome_is_certain(spark, tmp_path):
     base = _shop(spark, tmp_path, lambda u: False)
     assert {r[0] for r in learning.churn_forecast(spark, base).select("churn_probability").collect()} == {1.0}
     assert all(r["auc"] is None for r in learning.churn_forecast_quality(spark, base).collect())
+
+
+def test_components_of_a_long_chain(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 102), (102, 101)], "a long, b long")
+    got = {r["node"]: r["component"] for r in connected_components(links).collect()}
+    assert got == {i: 0 for i in range(41)} | {100: 100, 101: 100, 102: 100}
+
+
+def test_callers_emotion_model_gets_clean_batches(spark):
+    def model(texts: pd.Series) -> pd.Series:
+        assert not texts.str.contains("http|[A-Z]", regex=True).any()
+        return texts.str.strip().where(texts != "", "none")
+
+    # Comments made up for the test; the second one landed twice, and the last one has no text.
+    rows = [("p", "1", "JOY https://x.example/A"), ("p", "2", "anger"), ("p", "2", "anger"), ("p", "3", "joy"), ("q", "4", None)]
+    got = Fo.reaction_emotions(spark.createDataFrame(rows, "post_id string, id string, body string"), model)
+    assert sorted(map(tuple, got.collect())) == [("p", 3, "joy", 2), ("q", 1, "none", 1)]
