@@ -1,4 +1,4 @@
-"""Helpers for work on groups of rows: batches that end between groups, blocks of large groups, connected components."""
+"""Helpers for work on groups of rows: batches that end between groups, blocks of large groups, parts joined by links."""
 
 from __future__ import annotations
 
@@ -9,8 +9,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.core import materialize
-
 
 def whole_groups(batches: Iterator[pd.DataFrame], keys: Sequence[str]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
     """Batches of a partition sorted by ``keys``, cut between groups, each with its rows' group numbers."""
@@ -72,37 +70,6 @@ def forest(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         label = new
 
 
-def _towards_minimum(links: DataFrame, both_ways: bool) -> DataFrame:
-    """One star step: the neighbours of each node are linked to the smallest of them and itself."""
-    seen = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))) if both_ways else links
-    lowest = seen.groupBy(F.col("a").alias("at")).agg(F.min("b").alias("low")).withColumn("low", F.least("low", "at"))
-    met = seen.join(lowest, seen["a"] == lowest["at"])
-    if both_ways:
-        return met.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-    return met.select(F.explode(F.array(F.struct(F.col("a"), F.col("low").alias("b")), F.struct(
-        F.col("b").alias("a"), F.col("low").alias("b")))).alias("l")).select("l.*").where("a > b").distinct()
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Rows (node, component) for every node of ``links`` (a, b: long); a component is named by its smallest node.
-
-    Alternates star steps over all neighbours and over the smaller ones until
-    nothing changes, which takes a number of rounds logarithmic in the size of
-    the largest component. Each round is written to the shared folder.
-    """
-    links = materialize(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
-                        "links")
-    before = None
-    while True:
-        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
-        links = materialize(_towards_minimum(_towards_minimum(links, True), False), "links")
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-        links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-
-
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores in front until ``df`` has no such column."""
     while name.lower() in {c.lower() for c in df.columns}:

@@ -28,7 +28,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.grouping import connected_components, forest, in_block_pairs, unused_name, whole_groups
+from tessera.llm.grouping import forest, in_block_pairs, unused_name, whole_groups
+from tessera.operators.components import connected_components
 from tessera.operators.core import materialize
 from tessera.sources.tables import read_table
 

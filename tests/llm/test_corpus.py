@@ -165,12 +165,6 @@ def test_sources_with_a_long_shared_start_stay_apart(spark):
     assert [r["n"] for r in quarters] == [1, 1, 1, 1] and set(table.columns) < set(placed.columns)
 
 
-def test_components_of_a_long_chain(spark):
-    links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 102), (102, 101)], "a long, b long")
-    got = {r["node"]: r["component"] for r in grouping.connected_components(links).collect()}
-    assert got == {i: 0 for i in range(41)} | {100: 100, 101: 100, 102: 100}
-
-
 def test_empty_tables_give_empty_results(spark, tmp_path):
     docs = spark.createDataFrame([], SCHEMA)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
