@@ -13,7 +13,7 @@ is supplied.
 from __future__ import annotations
 
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -159,13 +159,32 @@ def prepare_pixels(px: np.ndarray, resize: int = 256, crop: int = 224) -> np.nda
     nh, nw = max(crop, round(h * scale)), max(crop, round(w * scale))
     rows = np.minimum((np.arange(nh) / scale).astype(int), h - 1)
     cols = np.minimum((np.arange(nw) / scale).astype(int), w - 1)
-    big = px[rows][:, cols]
     top, left = (nh - crop) // 2, (nw - crop) // 2
-    cut = big[top:top + crop, left:left + crop].astype("float32") / 255.0
+    cut = px[rows[top:top + crop]][:, cols[left:left + crop]].astype("float32") / 255.0
     norm = (cut - np.array(NORM_MEAN, dtype="float32")) / np.array(NORM_STD, dtype="float32")
     return norm.transpose(2, 0, 1)
 
 
+def _prepared(contents: pd.Series, decoder: Decoder, batch: int) -> Iterator[tuple[list[int], np.ndarray]]:
+    """Positions and prepared pixels of the readable images, at most ``batch`` at a time.
+
+    Prepared pixels take hundreds of times the space of a small file, so only one
+    batch of them is held.
+    """
+    at, arrays = [], []
+    for i, content in enumerate(contents):
+        px = decoder(bytes(content)) if content is not None else None
+        if px is None:
+            continue
+        at.append(i)
+        arrays.append(prepare_pixels(px))
+        if len(at) == batch:
+            yield at, np.stack(arrays)
+            at, arrays = [], []
+    if at:
+        yield at, np.stack(arrays)
+
+
 def meta_category(label: Column) -> Column:
     """The first category with a keyword inside ``label``, else other; NULL stays NULL."""
     found = F.lit("other")
@@ -186,23 +205,14 @@ def classify_images(stored: DataFrame, model, labels: list[str], top_k: int = 5,
     """
     def run(batches):
         for pdf in batches:
-            paths, arrays, out = [], [], []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                px = decoder(bytes(content)) if content is not None else None
-                if px is None:
-                    out.append((path, "error", None, None))
-                else:
-                    paths.append(path)
-                    arrays.append(prepare_pixels(px))
-            for start in range(0, len(arrays), batch):
-                chunk = np.stack(arrays[start:start + batch])
-                logits = np.asarray(model(chunk), dtype="float64")
+            out = [(path, "error", None, None) for path in pdf["path"]]
+            for at, pixels in _prepared(pdf["content"], decoder, batch):
+                logits = np.asarray(model(pixels), dtype="float64")
                 ex = np.exp(logits - logits.max(axis=1, keepdims=True))
                 prob = ex / ex.sum(axis=1, keepdims=True)
-                for i, p in enumerate(prob):
+                for i, p in zip(at, prob):
                     order = np.argsort(-p, kind="stable")[:top_k]
-                    names = [labels[j] for j in order]
-                    out.append((paths[start + i], "ok", names, [float(p[j]) for j in order]))
+                    out[i] = (out[i][0], "ok", [labels[j] for j in order], [float(p[j]) for j in order])
             yield pd.DataFrame(out, columns=["path", "status", "top_labels", "top_scores"])
 
     classified = stored.select("path", "content").mapInPandas(run, CLASSIFY_SCHEMA)
