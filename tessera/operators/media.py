@@ -223,18 +223,9 @@ def embed_images(stored: DataFrame, network, decoder: Decoder = decode_bmp, batc
     """Feature vector per readable image from ``network`` (N x 3 x 224 x 224 to N x D); keyed by path."""
     def run(batches):
         for pdf in batches:
-            keys, arrays = [], []
-            for post_id, path, content in zip(pdf["post_id"], pdf["path"], pdf["content"]):
-                px = decoder(bytes(content)) if content is not None else None
-                if px is not None:
-                    keys.append((post_id, path))
-                    arrays.append(prepare_pixels(px))
-            rows = []
-            for start in range(0, len(arrays), batch):
-                feats = np.asarray(network(np.stack(arrays[start:start + batch])), dtype="float32")
-                for (post_id, path), f in zip(keys[start:start + batch], feats):
-                    rows.append((post_id, path, f.tolist()))
-            yield pd.DataFrame(rows, columns=["post_id", "path", "embedding"])
+            for at, pixels in _prepared(pdf["content"], decoder, batch):
+                found = pdf.iloc[at][["post_id", "path"]]
+                yield found.assign(embedding=list(np.asarray(network(pixels), dtype="float32")))
 
     return stored.select("post_id", "path", "content").mapInPandas(
         run, "post_id string, path string, embedding array<float>")

@@ -27,6 +27,13 @@ def _stored(spark):
     return spark.createDataFrame(rows, "post_id string, path string, content binary, size long").coalesce(1)
 
 
+def test_images_are_embedded_as_soon_as_a_batch_is_ready(spark):
+    decoder, network = _counting()
+    rows = M.embed_images(_stored(spark), network, decoder, batch=32).orderBy("path").collect()
+    assert [(r["post_id"], r["path"]) for r in rows] == [(f"p{i}", f"f{i:03}") for i in range(90)]
+    assert [tuple(r["embedding"]) for r in rows] == [(32, 32)] * 32 + [(64, 32)] * 32 + [(100, 26)] * 26
+
+
 def test_images_are_classified_as_soon_as_a_batch_is_ready(spark):
     decoder, network = _counting()
     # The first label leads by the number of images decoded beyond the first 50.
