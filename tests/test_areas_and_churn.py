@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tessera.operators import forum as Fo
 from tessera.operators import regional as G
 from tessera.operators.components import connected_components
+from tessera.operators.core import materialize
 from tessera.plans import learning, regional
 from tessera.sources.tables import read_table
 
@@ -61,6 +62,15 @@ def test_areas_cross_borders_poles_and_the_date_line(spark):
     assert G.agglomerations(spark.createDataFrame([], PLACE)).count() == 0
 
 
+def test_near_cubes_are_found_without_a_broadcast(spark):
+    spots = [(0, 0, 0), (2, -2, 1), (3, 0, 0), (-9, 9, 9)]
+    cubes = spark.createDataFrame([(i, spot) for i, spot in enumerate(spots)], "node long, cube struct<x:long,y:long,z:long>")
+    # As a table read from a file, whose small size tempts the planner.
+    near = G.near_cubes(materialize(cubes, "cubes"))
+    assert sorted(tuple(sorted(r)) for r in near.collect()) == [(0, 1), (1, 2)]
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+
+
 EVENT = ("event_time timestamp, event_type string, product_id int, category_id long, category_code string, brand string, "
          "price float, user_id int, user_session string")
 
