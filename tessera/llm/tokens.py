@@ -17,11 +17,11 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ from tessera.sources.tables import read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_CHARS = 16_384
+PORTION = 256
 DIGESTS = ("n_tokens", "ids_sha256", "decoded_sha256")
 
 
@@ -87,6 +88,13 @@ def read_rank_file(path: str) -> bytes:
         return file.read()
 
 
+def _in_portions(batches: Iterable[pa.Array], convert: Callable[..., bytes]) -> Iterator[pa.Array]:
+    """``convert`` of every value, in arrays of at most ``PORTION`` values, so that few results are held at once."""
+    for values in batches:
+        for start in range(0, len(values), PORTION):
+            yield pa.array([convert(v.as_py()) for v in values.slice(start, PORTION)], pa.binary())
+
+
 def encode_texts(df: DataFrame, rank_file: str, text: str = "text", ids: str = "token_ids",
                  pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add ``ids``: the tokens of ``text`` as little-endian unsigned 32-bit integers in one binary value.
@@ -95,11 +103,10 @@ def encode_texts(df: DataFrame, rank_file: str, text: str = "text", ids: str = "
     """
     ranks = df.sparkSession.sparkContext.broadcast(read_rank_file(rank_file))
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = _tokenizer(ranks.value, pattern)
-        for texts in batches:
-            yield texts.map(lambda t: tokenizer.encode(t or "").astype("<u4").tobytes())
+        return _in_portions(batches, lambda t: tokenizer.encode(t or "").astype("<u4").tobytes())
 
     return df.withColumn(ids, encode(F.coalesce(F.col(text), F.lit(""))))
 
@@ -109,11 +116,10 @@ def decode_tokens(df: DataFrame, rank_file: str, ids: str = "token_ids", out: st
     """Add ``out``: the bytes that the binary token value ``ids`` stands for; NULL gives empty bytes."""
     ranks = df.sparkSession.sparkContext.broadcast(read_rank_file(rank_file))
 
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = _tokenizer(ranks.value, pattern)
-        for values in batches:
-            yield values.map(lambda v: tokenizer.decode(np.frombuffer(v or b"", dtype="<u4")))
+        return _in_portions(batches, lambda v: tokenizer.decode(np.frombuffer(v or b"", dtype="<u4")))
 
     return df.withColumn(out, decode(F.col(ids)))
 
