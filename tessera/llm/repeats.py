@@ -10,8 +10,9 @@ permuted common prefixes show which windows are equal; all but the first go.
 
 Anchors under a very common passage would gather in one shard. If an anchor has
 more than ``CROWD`` different runs, they are cut into single windows, and the
-window itself becomes the key. Equal runs and windows are reduced within each
-task before they are dealt.
+window's hash becomes the key. Equal runs and windows are reduced within each
+task before they are dealt. Most of these windows stay alone under their key;
+they have no equal, so only the others are sorted.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -164,6 +164,27 @@ def _compare_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = rows.iloc[latest:latest + 1]
 
 
+def single_windows(pieces: list[tuple[int, int, bytes]], length: int) -> pd.DataFrame:
+    """The windows of ``pieces`` (doc_id, start, bytes), keyed by their hash; those with an earlier equal have no bytes."""
+    byte_codes, up, down = _powers()
+    sizes = np.array([len(p[2]) for p in pieces])
+    text = b"".join(p[2] for p in pieces)
+    codes = byte_codes[np.frombuffer(text, dtype="uint8")]
+    sums = np.concatenate([np.zeros(1, dtype="uint64"), np.cumsum(codes * up[:len(codes)])])
+    counts = sizes - length + 1
+    piece = np.repeat(np.arange(len(pieces)), counts)
+    offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = (np.cumsum(sizes) - sizes)[piece] + offset
+    key = _mixed((sums[at + length] - sums[at]) * down[at]).view("int64")
+    doc = np.array([p[0] for p in pieces], dtype="int64")[piece]
+    start = np.array([p[1] for p in pieces], dtype="int64")[piece] + offset
+    order = np.lexsort((start, doc, key))
+    key, doc, start, at = (x[order] for x in (key, doc, start, at))
+    _, repeated = _settle([key], doc, start)
+    return pd.DataFrame({"key": np.where(repeated, key + start + doc, key), "doc_id": doc, "start": start,
+                         "piece": [None if r else text[i:i + length] for i, r in zip(at.tolist(), repeated.tolist())]})
+
+
 def _fetched(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     """The bytes of the given runs, keyed by anchor, or by window where an anchor has too many runs."""
     crowds = runs.groupBy("anchor").agg((F.count(F.lit(1)) > CROWD).alias("crowded"))
@@ -172,24 +193,22 @@ def _fetched(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found, seen = [], {}
+            found, crowded, held = [], [], 0
             for doc_id, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"]):
                 raw = text.encode()
                 for run in runs:
-                    start, windows = run["start"], run["windows"]
+                    start = run["start"]
+                    piece = raw[start:start + run["windows"] + length - 1]
                     if not run["crowded"]:
-                        found.append((run["anchor"], doc_id, start, raw[start:start + windows + length - 1]))
+                        found.append((run["anchor"], doc_id, start, piece))
                         continue
-                    for at in range(start, start + windows):
-                        window = raw[at:at + length]
-                        before = seen.get(window)
-                        if before is None or (doc_id, at) < before:
-                            seen[window], before = (doc_id, at), before
-                        else:
-                            before = (doc_id, at)
-                        if before and before != seen[window]:
-                            found.append((xxhash.xxh64_intdigest(str(before)) >> 1, *before, None))
-            found += [(xxhash.xxh64_intdigest(window) >> 1, *place, window) for window, place in seen.items()]
+                    if held + len(piece) > PIECE and crowded:
+                        yield single_windows(crowded, length)
+                        crowded, held = [], 0
+                    crowded.append((doc_id, start, piece))
+                    held += len(piece)
+            if crowded:
+                yield single_windows(crowded, length)
             yield pd.DataFrame(found, columns=["key", "doc_id", "start", "piece"])
 
     return docs.join(wanted.hint("merge"), "doc_id").select("doc_id", "text", "runs").mapInPandas(
@@ -223,6 +242,7 @@ def _sorted_shards(fetched: DataFrame, length: int) -> DataFrame:
             settled = rows["piece"].isna()
             yield rows[settled].assign(windows=1)[["doc_id", "start", "windows"]]
             rows = rows[~settled]
+            rows = rows[rows["key"].duplicated(keep=False)]  # a piece alone under its key has no equal
             if len(rows):
                 doc, start = rows["doc_id"].to_numpy(), rows["start"].to_numpy()
                 piece, offset = repeated_windows(rows["piece"].tolist(), doc, start, length)

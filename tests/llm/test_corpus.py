@@ -103,6 +103,19 @@ def test_repeated_strings_equal_brute_force(spark, monkeypatch, crowd):
     assert {r["doc_id"]: bytes(r["kept"]) for r in repeats.remove_repeats(docs).collect()} == expected
 
 
+def test_single_windows_meet_their_equals_by_key():
+    pieces = [(7, 10, b"abcdefgh"), (3, 0, b"xxbcdefx"), (7, 40, b"bcdef")]
+    rows = repeats.single_windows(pieces, 5)
+    places = {(doc, at + i): raw[i:i + 5] for doc, at, raw in pieces for i in range(len(raw) - 4)}
+    assert set(zip(rows["doc_id"], rows["start"])) == set(places) and len(rows) == len(places)
+    bare = rows[rows["piece"].isna()]
+    assert set(zip(bare["doc_id"], bare["start"])) == {(7, 11), (7, 40)}  # "bcdef" starts earlier in document 3
+    kept = rows[rows["piece"].notna()]
+    assert all(places[doc, at] == piece for doc, at, piece in zip(kept["doc_id"], kept["start"], kept["piece"]))
+    assert kept["key"].is_unique
+    assert set(repeats.single_windows([(9, 0, b"bcdef")], 5)["key"]) <= set(kept["key"])
+
+
 @pytest.mark.parametrize("block", [search.CANDIDATE_BLOCK, 40])
 def test_search_equals_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(search, "CANDIDATE_BLOCK", block)
