@@ -29,6 +29,18 @@ def test_features_carry_the_discovered_topics(spark, sf0001):
     assert features == topics and len(set(topics.values())) > 1
 
 
+def test_features_embed_every_text_once(spark, sf0001):
+    embedded = spark.sparkContext.accumulator(0)
+    embedder = engagement.TextModels().embedder
+
+    def counting(texts):
+        embedded.add(len(texts))
+        return embedder(texts)
+
+    engagement.engagement_features(spark, sf0001, engagement.TextModels(embedder=counting)).collect()
+    assert embedded.value == engagement.forum_texts(spark, sf0001).count()
+
+
 def test_engagement_report_has_ten_rows(spark, sf0001):
     report = {(r["model"], r["metric"]): r["value"]
               for r in engagement.forum_engagement_metrics(spark, sf0001, SMALL).collect()}
