@@ -6,6 +6,7 @@ import tempfile
 
 import pytest
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from tessera.operators import commerce as C
@@ -107,3 +108,11 @@ def test_recommender_tuning_picks_the_smallest_error(spark, sf0001, tmp_path):
     rows = learning.recommender_tuning(spark, sf0001, (2, 4), (0.1, 1.0), str(tmp_path / "best")).collect()
     assert [r["rmse"] for r in rows if r["is_best"]] == [min(r["rmse"] for r in rows)] and len(rows) == 4
     assert len({r["test_ratings"] for r in rows}) == 1 and all(r["rmse"] >= r["mae"] >= 0 for r in rows)
+
+
+def test_recommender_tuning_copies_factors_to_few_blocks(spark, sf0001, tmp_path, monkeypatch):
+    used, fit = [], ALS.fit
+    monkeypatch.setattr(ALS, "fit", lambda als, train: used.append((als.getNumUserBlocks(), als.getNumItemBlocks())) or fit(als, train))
+    learning.recommender_tuning(spark, sf0001, (2,), (0.1, 1.0), str(tmp_path / "best"))
+    assert used == [(2, 2), (2, 2)]
+    assert learning.factor_blocks(100_000_000) == 3
