@@ -8,6 +8,7 @@ import random
 import re
 import struct
 from collections import Counter, defaultdict
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm import manifest, phrases, records
+from tessera.session import ensure_checkpoint_dir
 
 
 def _digest(*parts: str) -> str:
@@ -88,6 +90,24 @@ def test_collocations_equal_plain_counts(spark, most):
     assert got == _plain_collocations(rows, 20, most)
 
 
+def test_texts_are_stored_once_however_many_phrases_are_frequent(spark):
+    rng = random.Random(5)
+    lines = [" ".join(f"w{rng.randrange(600)}" for _ in range(6)) for _ in range(200)]
+    rows = [("en", "\n".join(rng.choices(lines, k=50))) for _ in range(150)]
+    folder = urlparse(ensure_checkpoint_dir(spark)).path
+    before = set(os.listdir(folder))
+    found = phrases.collocations(spark.createDataFrame(rows, "lang string, text string").repartition(4), 20, 80, 5000)
+    assert {("en", r["rank"]): tuple(r)[2:] for r in found.collect()} == _plain_collocations(rows, 20, 5000)
+    stored = [spark.read.parquet(f"{folder}/{name}").columns for name in set(os.listdir(folder)) - before]
+    assert sum("symbols" in columns for columns in stored) == 1
+
+
+def test_only_very_common_pairs_are_spread():
+    third = np.arange(1000)
+    parts = {pair: set(phrases._part(*(np.full(1000, w) for w in pair), third, 8).tolist()) for pair in ((1, 2), (1, 300), (300, 1))}
+    assert {pair: len(p) for pair, p in parts.items()} == {(1, 2): 8, (1, 300): 1, (300, 1): 1}
+
+
 def test_tiles_count_dense_and_sparse_pairs():
     rng = np.random.default_rng(2)
     left, right = (np.concatenate([rng.integers(0, 4, 300), rng.integers(0, 1000, 200)]) for _ in range(2))
